@@ -11,11 +11,14 @@ written files, which write them and return a summary.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from capsight.config import ProfileConfig
 from capsight.operators import querylog as ql
-from capsight.session import prepare_session
-from capsight.sources.tables import read_table
+from capsight.operators import timerange as tr
+from capsight.session import prepare_session, run_folder
+from capsight.sources.exports import read_export, write_by_table, write_statement_logs, write_table
+from capsight.sources.tables import QUERY_LOG, read_table
 
 
 def config(spark: SparkSession) -> ProfileConfig:
@@ -95,3 +98,65 @@ def writes_by_table(spark: SparkSession, root: str) -> DataFrame:
 
 def written_volume(spark: SparkSession, root: str) -> DataFrame:
     return ql.written_volume(config(spark), log=_log(spark, root))
+
+
+# --- time ranges -----------------------------------------------------------
+
+def _estimates(spark: SparkSession, root: str) -> DataFrame:
+    return tr.range_day_estimates(_log(spark, root), read_table(spark, root, "time_registry"), config(spark))
+
+
+def registered_table_refs(spark: SparkSession, root: str) -> DataFrame:
+    refs = tr.registered_table_refs(_log(spark, root), read_table(spark, root, "time_registry"), config(spark))
+    return refs.select("query_id", "node_host", "event_time", "user_group", "table_name", "search_column",
+                       "time_type")
+
+
+def time_bound_evidence(spark: SparkSession, root: str) -> DataFrame:
+    refs = tr.registered_table_refs(_log(spark, root), read_table(spark, root, "time_registry"), config(spark))
+    ev = tr.time_bound_evidence(refs)
+    return ev.select("query_id", "node_host", "event_time", "user_group", "table_name", "time_type", "epoch_lo",
+                     "epoch_hi", "date_lo", "date_hi", "days", "hours", "any_lo", "dates")
+
+
+def range_day_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return _estimates(spark, root).select("query_id", "node_host", "event_time", "user_group", "table_name",
+                                          "rule", "estimated_days")
+
+
+def range_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return tr.range_distribution(_estimates(spark, root))
+
+
+def widest_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return tr.widest_ranges(tr.range_distribution(_estimates(spark, root)))
+
+
+def range_audit_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows of the range estimate; also writes them as per-table statement logs."""
+    audit = tr.range_audit(_estimates(spark, root))
+    write_statement_logs(audit, run_folder(spark, "range-audit"))
+    return audit
+
+
+# --- exports ---------------------------------------------------------------
+
+def per_table_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the per-table read counts as one CSV per table; report lines per file."""
+    reads = ql.reads_by_table(_log(spark, root), config(spark))
+    return write_by_table(reads.orderBy("database", "table", "start_time"), run_folder(spark, "per-table"))
+
+
+CSV_EXPORT_COLUMNS = ("query_id", "node_host", "event_time", "type", "query", "user", "query_duration_ms",
+                      "exception_code", "exception")
+
+
+def csv_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write query-log rows as a headed CSV export and read them back typed."""
+    config(spark)
+    cols = list(CSV_EXPORT_COLUMNS)
+    src = _log(spark, root).select(*cols)
+    path = write_table(src, run_folder(spark, "csv-export"), "csv")
+    schema = T.StructType([f for f in QUERY_LOG.fields if f.name in cols])
+    schema = T.StructType([schema[c] for c in cols])
+    return read_export(spark, path, schema)

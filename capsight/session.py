@@ -30,3 +30,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's written output, under the checkpoint folder."""
+    import uuid
+
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/capsight-runs/{name}-{uuid.uuid4().hex[:12]}"
