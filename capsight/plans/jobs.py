@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from capsight.config import ProfileConfig
+from capsight.operators import catalog as cat
 from capsight.operators import querylog as ql
 from capsight.operators import timerange as tr
 from capsight.session import prepare_session, run_folder
@@ -160,3 +161,88 @@ def csv_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType([f for f in QUERY_LOG.fields if f.name in cols])
     schema = T.StructType([schema[c] for c in cols])
     return read_export(spark, path, schema)
+
+
+# --- catalog and storage ---------------------------------------------------
+
+def first_replica_parts(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    p = cat.first_replica_rows(read_table(spark, root, "storage_parts"), read_table(spark, root, "cluster_hosts"),
+                               cfg.cluster)
+    return p.select("node_host", "database", "table", "partition", "name", "active", "rows", "bytes_on_disk",
+                    "data_uncompressed_bytes")
+
+
+def _stats(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return cat.table_stats(read_table(spark, root, "catalog_tables"), read_table(spark, root, "storage_parts"),
+                           read_table(spark, root, "cluster_hosts"), cfg.cluster)
+
+
+def table_stats(spark: SparkSession, root: str) -> DataFrame:
+    return _stats(spark, root)
+
+
+def table_ttl(spark: SparkSession, root: str) -> DataFrame:
+    return cat.table_ttl(read_table(spark, root, "catalog_tables"), config(spark).database)
+
+
+def ttl_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return cat.ttl_exceptions(cat.table_ttl(read_table(spark, root, "catalog_tables"), cfg.database),
+                              cfg.expected_ttl)
+
+
+def column_catalog(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return cat.column_catalog(read_table(spark, root, "catalog_columns"))
+
+
+def view_definitions(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return cat.view_definitions(read_table(spark, root, "catalog_tables"))
+
+
+def server_settings_listing(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return cat.server_settings(read_table(spark, root, "server_settings"))
+
+
+def storage_volumes(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return cat.storage_volumes(read_table(spark, root, "disk_space"), read_table(spark, root, "cluster_hosts"),
+                               cfg.cluster)
+
+
+def other_database_tables(spark: SparkSession, root: str) -> DataFrame:
+    return cat.other_tables(_stats(spark, root), config(spark).database)
+
+
+def parts_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return cat.parts_snapshot(read_table(spark, root, "storage_parts"), read_table(spark, root, "cluster_hosts"),
+                              cfg.cluster)
+
+
+def merges_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return cat.merges_snapshot(read_table(spark, root, "active_merges"))
+
+
+def mutations_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return cat.mutations_snapshot(read_table(spark, root, "table_mutations"))
+
+
+def table_census(spark: SparkSession, root: str) -> DataFrame:
+    return cat.table_census(_stats(spark, root), config(spark).database)
+
+
+def cluster_overview(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return cat.cluster_overview(read_table(spark, root, "cluster_hosts"), read_table(spark, root, "cluster_nodes"),
+                                cfg.cluster)
+
+
+def largest_tables(spark: SparkSession, root: str) -> DataFrame:
+    return cat.largest_tables(_stats(spark, root), config(spark).database)
