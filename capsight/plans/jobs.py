@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from capsight.config import ProfileConfig
 from capsight.operators import catalog as cat
+from capsight.operators import profiles as pr
 from capsight.operators import querylog as ql
+from capsight.operators import series as S
 from capsight.operators import timerange as tr
 from capsight.session import prepare_session, run_folder
 from capsight.sources.exports import read_export, write_by_table, write_statement_logs, write_table
@@ -246,3 +248,126 @@ def cluster_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def largest_tables(spark: SparkSession, root: str) -> DataFrame:
     return cat.largest_tables(_stats(spark, root), config(spark).database)
+
+
+# --- metric series -----------------------------------------------------------
+
+def _samples(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "metric_samples")
+
+
+def _nodes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "cluster_nodes")
+
+
+MINUTE_US = 60_000_000
+
+
+def series_selection(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    matchers = [S.Matcher("device", "!~", pr.VIRTUAL_DISKS), S.Matcher("job", "=", "node-exporter")]
+    return S.select_series(_samples(spark, root), "node_disk_read_bytes_total", matchers, _nodes(spark, root))
+
+
+def series_relabel(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    src = _samples(spark, root).filter("metric = 'ClickHouseMetrics_TCPConnection'")
+    return S.relabel(src, "tcp_connections", {"cluster": cfg.cluster}, strip_instance_port=True)
+
+
+def series_display_keys(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return S.series_display_keys(_samples(spark, root))
+
+
+def grid_assignment(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    grid = S.Grid.trailing(cfg.as_of_us, cfg.history_us, 10 * MINUTE_US)
+    return S.grid_assignment(_samples(spark, root), grid, 30 * MINUTE_US)
+
+
+def counter_increase(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    grid = S.Grid.trailing(cfg.as_of_us, cfg.history_us, cfg.bucket_us)
+    return S.counter_increase(_samples(spark, root), grid, cfg.bucket_us, cfg.staleness_us)
+
+
+def counter_rate(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    grid = S.Grid.trailing(cfg.as_of_us, cfg.history_us, cfg.step_us)
+    return S.counter_rate(_samples(spark, root), grid, cfg.rate_window_us, cfg.staleness_us)
+
+
+def over_time(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    grid = S.Grid.trailing(cfg.as_of_us, cfg.history_us, cfg.step_us)
+    return S.gauge_over_time(_samples(spark, root), grid, cfg.step_us)
+
+
+def _point_grid(cfg: ProfileConfig) -> "S.Grid":
+    return S.Grid.trailing(cfg.as_of_us, cfg.history_us, cfg.step_us, skip_latest=True)
+
+
+def grid_samples(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return S.grid_samples(_samples(spark, root), _point_grid(cfg), cfg.staleness_us)
+
+
+def series_ratio(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return S.series_ratio(_samples(spark, root), _point_grid(cfg), cfg.staleness_us,
+                          "node_filesystem_avail_bytes", "node_filesystem_size_bytes", floor=1.0)
+
+
+def series_sum_by(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return S.series_sum_by(_samples(spark, root), _point_grid(cfg), cfg.staleness_us, ["instance"],
+                           metric_prefix="ClickHouseMetrics_")
+
+
+def subquery_over_time(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    outer = S.Grid.trailing(cfg.as_of_us, cfg.history_us, 10 * MINUTE_US, skip_latest=True)
+    return S.subquery_over_time(_samples(spark, root), outer, 10 * MINUTE_US, cfg.rate_window_us, cfg.staleness_us,
+                                ["ClickHouseMetrics_Query", "ClickHouseMetrics_Queries"], ["instance"])
+
+
+def latest_values(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return S.latest_values(_samples(spark, root))
+
+
+def table_write_volume(spark: SparkSession, root: str) -> DataFrame:
+    return pr.table_write_volume(_samples(spark, root), config(spark))
+
+
+def trailing_window(spark: SparkSession, root: str) -> DataFrame:
+    return S.trailing_window(pr.table_write_volume(_samples(spark, root), config(spark)), days=3)
+
+
+def server_gauges(spark: SparkSession, root: str) -> DataFrame:
+    return pr.server_gauges(_samples(spark, root), config(spark))
+
+
+def series_summary(spark: SparkSession, root: str) -> DataFrame:
+    return S.series_summary(pr.server_gauges(_samples(spark, root), config(spark)))
+
+
+def filesystem_usage(spark: SparkSession, root: str) -> DataFrame:
+    return pr.filesystem_usage(_samples(spark, root), config(spark), _nodes(spark, root))
+
+
+def pod_usage(spark: SparkSession, root: str) -> DataFrame:
+    return pr.pod_usage(_samples(spark, root), config(spark))
+
+
+def node_usage(spark: SparkSession, root: str) -> DataFrame:
+    return pr.node_usage(_samples(spark, root), config(spark), _nodes(spark, root))
+
+
+def pod_disk_io(spark: SparkSession, root: str) -> DataFrame:
+    return pr.pod_disk_io(_samples(spark, root), config(spark))
+
+
+def combined_disk_await(spark: SparkSession, root: str) -> DataFrame:
+    return pr.combined_disk_await(_samples(spark, root), config(spark))
