@@ -211,14 +211,16 @@ LATENCY_LEVELS = (0.5, 0.95, 0.99)
 
 
 def latency_profile(log: DataFrame, cfg: ProfileConfig, by_user_group: bool = False,
-                    approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
+                    approximate: bool = False, accuracy: int = 10_000, prescoped: bool = False) -> DataFrame:
     """Latency, read volume and peak memory per query kind and bucket.
 
+    ``prescoped=True`` takes a log already deduplicated by :func:`scope_log`.
+
     Percentiles are exact with linear interpolation; ``approximate=True``
     swaps in ``percentile_approx`` (rank error about n/``accuracy``) for
     groups too large to hold their distinct durations.
     """
-    s = _bucketed(scope_log(log, cfg, READ_WRITE_KINDS, FINISHED), cfg)
+    s = _bucketed(scope_log(log, cfg, READ_WRITE_KINDS, FINISHED, dedupe=not prescoped), cfg)
     keys = ["query_kind", "start_time", "end_time"]
     if by_user_group:
         s = with_user_group(s, cfg.human_user)
@@ -271,7 +273,7 @@ def failures_by_user_group(log: DataFrame, cfg: ProfileConfig) -> DataFrame:
 
 
 def slow_queries(log: DataFrame, cfg: ProfileConfig, n: int | None = None,
-                 by_user_group: bool = False) -> DataFrame:
+                 by_user_group: bool = False, prescoped: bool = False) -> DataFrame:
     """The ``n`` Select shapes with the highest p95 duration, overall or per user group.
 
     Ties go to the smaller kind, then the smaller shape.  Overall, Spark
@@ -280,7 +282,8 @@ def slow_queries(log: DataFrame, cfg: ProfileConfig, n: int | None = None,
     so no task sorts every shape.
     """
     n = cfg.slow_query_limit if n is None else n
-    s = scope_log(log, cfg, ("Select",), FINISHED).withColumn("normalized_query", fingerprint("query"))
+    s = scope_log(log, cfg, ("Select",), FINISHED, dedupe=not prescoped)
+    s = s.withColumn("normalized_query", fingerprint("query"))
     keys = ["query_kind", "normalized_query"]
     if by_user_group:
         s = with_user_group(s, cfg.human_user)

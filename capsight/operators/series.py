@@ -391,3 +391,26 @@ def trailing_window(samples: DataFrame, days: int = 3) -> DataFrame:
     newest = samples.groupBy("metric").agg(F.max("ts").alias("_newest"))
     j = samples.join(newest, "metric")
     return j.filter(F.col("ts") >= F.col("_newest") - F.expr(f"INTERVAL {int(days)} DAYS")).drop("_newest")
+
+
+def ingest_samples(raw: DataFrame, path: str, files_per_day: int = 8) -> DataFrame:
+    """Clean raw samples once and write them partitioned by metric and UTC day.
+
+    Null and NaN values drop; ``__name__`` leaves the labels; of samples with
+    equal metric, series and time the larger value stays.  Late rows land in
+    the day of their own ``ts``.  Partitions are overwritten dynamically, so
+    a rerun or a restart replaces the days it writes.  Each (metric, day) is
+    spread over ``files_per_day`` tasks, so a hot metric never sits in one.
+    Returns the written table, read back.
+    """
+    p = prepare(raw)
+    d = dedupe(p)
+    out = d.select("metric", "series_key", F.map_from_entries("series_key").alias("labels"),
+                   F.timestamp_micros("ts_us").alias("ts"), "value",
+                   F.date_from_unix_date(F.floor(F.col("ts_us") / F.lit(86_400_000_000)).cast("int")).alias("utc_date"))
+    salt = F.pmod(F.xxhash64("series_key"), F.lit(files_per_day))
+    (out.repartition("metric", "utc_date", salt)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("metric", "utc_date").parquet(path))
+    back = raw.sparkSession.read.parquet(path)
+    return back.select("metric", "series_key", "labels", "ts", "value", "utc_date")

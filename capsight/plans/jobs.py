@@ -15,12 +15,15 @@ from pyspark.sql import types as T
 
 from capsight.config import ProfileConfig
 from capsight.operators import catalog as cat
+from capsight.operators import nodes as nd
 from capsight.operators import profiles as pr
 from capsight.operators import querylog as ql
 from capsight.operators import series as S
 from capsight.operators import timerange as tr
+from capsight.plans import bundle as bd
 from capsight.session import prepare_session, run_folder
 from capsight.sources.exports import read_export, write_by_table, write_statement_logs, write_table
+from capsight.sources.promtext import write_prom_text
 from capsight.sources.tables import QUERY_LOG, read_table
 
 
@@ -371,3 +374,102 @@ def pod_disk_io(spark: SparkSession, root: str) -> DataFrame:
 
 def combined_disk_await(spark: SparkSession, root: str) -> DataFrame:
     return pr.combined_disk_await(_samples(spark, root), config(spark))
+
+
+# --- machines and devices ------------------------------------------------------
+
+def node_inventory(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return nd.node_inventory(_nodes(spark, root))
+
+
+def node_capacity(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return nd.node_capacity(nd.node_inventory(_nodes(spark, root)))
+
+
+def node_cpu_summary(spark: SparkSession, root: str) -> DataFrame:
+    return nd.node_cpu_summary(_nodes(spark, root), _samples(spark, root), config(spark))
+
+
+def node_memory_summary(spark: SparkSession, root: str) -> DataFrame:
+    return nd.node_memory_summary(_nodes(spark, root), _samples(spark, root), config(spark))
+
+
+def node_network_summary(spark: SparkSession, root: str) -> DataFrame:
+    return nd.node_network_summary(_nodes(spark, root), _samples(spark, root), config(spark))
+
+
+def node_storage_summary(spark: SparkSession, root: str) -> DataFrame:
+    return nd.node_storage_summary(_nodes(spark, root), _samples(spark, root), config(spark))
+
+
+def device_resolution(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return nd.device_resolution(_samples(spark, root), _nodes(spark, root))
+
+
+def primary_device(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return nd.primary_device(_samples(spark, root))
+
+
+def primary_device_series(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return nd.primary_device_series(_samples(spark, root), _nodes(spark, root))
+
+
+def chart_series(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    samples, nodes = _samples(spark, root), _nodes(spark, root)
+    return nd.chart_series(pr.metric_profiles(samples, cfg, nodes), samples, nodes)
+
+
+def top_series(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    samples, nodes = _samples(spark, root), _nodes(spark, root)
+    return nd.top_series(nd.chart_series(pr.metric_profiles(samples, cfg, nodes), samples, nodes))
+
+
+# --- text formats, ingest, bundle ------------------------------------------------
+
+def prom_text_write(spark: SparkSession, root: str) -> DataFrame:
+    """Render every sample as an exposition line and write the lines as text files."""
+    config(spark)
+    return write_prom_text(_samples(spark, root), run_folder(spark, "prom-text"))
+
+
+def query_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return ql.ingest_query_log(_log(spark, root), run_folder(spark, "query-log"))
+
+
+def sample_ingest(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return S.ingest_samples(_samples(spark, root), run_folder(spark, "samples"))
+
+
+def profile_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """The whole collection run into a fresh folder; returns the manifest."""
+    return bd.profile_bundle(spark, root, run_folder(spark, "bundle"), config(spark))
+
+
+def export_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Write a bundle, then validate it; returns the validation summary."""
+    cfg = config(spark)
+    out = run_folder(spark, "bundle")
+    bd.profile_bundle(spark, root, out, cfg, validate=False)
+    return bd.export_validation(spark, out)
+
+
+def workload_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write a bundle, then build the report tables from what was written."""
+    cfg = config(spark)
+    out = run_folder(spark, "bundle")
+    bd.profile_bundle(spark, root, out, cfg, validate=False)
+    return bd.workload_report(spark, out, _samples(spark, root), _nodes(spark, root), cfg)
+
+
+def metric_profiles(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return bd.metric_profiles(spark, _samples(spark, root), _nodes(spark, root), cfg, run_folder(spark, "profiles"))
