@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from capsight.config import ProfileConfig
 from capsight.functions.columns import label, strip_port
 from capsight.operators import series as S
+from capsight.session import materialize
 
 Formula = Callable[[dict[str, Column]], Column]
 
@@ -79,81 +80,132 @@ def _where(profile: Profile, metrics: Sequence[str]) -> Column:
     return cond
 
 
-def _keys(by: tuple[str, ...] | None, strip: bool) -> list[Column]:
-    cols = S.key_columns(by)
-    if by is None or not strip:
-        return cols
-    return [strip_port(c).alias(k) if k == "instance" else c for c, k in zip(cols, by)]
+def _key_entry(by: tuple[str, ...] | None, strip: bool) -> Column:
+    """A measure's grouping key as sorted label entries (the type of ``series_key``)."""
+    if by is None:
+        return F.col("series_key")
+    m = F.map_from_entries(F.col("series_key"))
+    entries = []
+    for k in sorted(by):
+        v = F.coalesce(m[k], F.lit(""))
+        if strip and k == "instance":
+            v = strip_port(v)
+        entries.append(F.struct(F.lit(k).alias("key"), v.alias("value")))
+    return F.array(*entries)
 
 
-def _combine(per_series: DataFrame, m: Measure, strip: bool, value: str = "value") -> DataFrame:
-    rows = per_series.filter(F.col("metric").isin(list(m.operands)))
-    keys = ["series_key"] if m.by is None else list(m.by)
-    if m.formula is None:
-        g = rows.groupBy(*_keys(m.by, strip), "t").agg(F.sum(value).alias("value"))
-    else:
-        aggs = [F.sum(F.when(F.col("metric") == o, F.col(value))).alias(f"_op{i}") for i, o in enumerate(m.operands)]
-        g = rows.groupBy(*_keys(m.by, strip), "t").agg(*aggs)
-        g = g.select(*keys, "t", m.formula({o: F.col(f"_op{i}") for i, o in enumerate(m.operands)}).alias("value"))
-    return g.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+def _operand_table(spark, measures: Sequence[Measure]) -> DataFrame:
+    """(metric, measure, operand index) for every operand: a table as small as the profile definition."""
+    rows = [(o, m.name, i) for m in measures for i, o in enumerate(m.operands)]
+    return spark.createDataFrame(rows, "metric string, measure string, op int")
 
 
-def measure_values(samples: DataFrame, profile: Profile, cfg: ProfileConfig, outer: S.Grid,
-                   nodes: DataFrame | None = None) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per measure: (avg rows, max rows), each keyed by the measure's labels and ``t``.
+def _combine_all(per_series: DataFrame, measures: Sequence[Measure], strip: bool, value: str = "value") -> DataFrame:
+    """Every measure's value per key and time in one aggregation: ``measure, key, t, value``.
 
-    The avg rows carry ``value``; the max rows carry ``value`` too (the
-    maximum per outer step).  Keys are the ``by`` labels, or ``series_key``.
+    Each per-series row is routed to the measures that use its metric through
+    a broadcast of the (tiny) operand table; a conditional sum per operand
+    position replaces a join per operand.  A missing operand or a null/NaN
+    result yields no row.
+    """
+    ops = F.broadcast(_operand_table(per_series.sparkSession, measures))
+    j = per_series.join(ops, "metric")
+    key = None
+    for m in measures:
+        k = _key_entry(m.by, strip)
+        key = F.when(F.col("measure") == m.name, k) if key is None else key.when(F.col("measure") == m.name, k)
+    width = max(len(m.operands) for m in measures)
+    g = j.groupBy("measure", key.alias("key"), "t").agg(
+        F.sum(value).alias("_all"),
+        *[F.sum(F.when(F.col("op") == i, F.col(value))).alias(f"_op{i}") for i in range(width)])
+    v = None
+    for m in measures:
+        if m.formula is None:
+            expr = F.col("_all")
+        else:
+            expr = m.formula({o: F.col(f"_op{i}") for i, o in enumerate(m.operands)})
+        v = F.when(F.col("measure") == m.name, expr) if v is None else v.when(F.col("measure") == m.name, expr)
+    out = g.select("measure", "key", "t", v.alias("value"))
+    return out.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+
+
+def _outer(inner: DataFrame, outer: S.Grid, window_us: int) -> DataFrame:
+    return S.outer_over_inner(inner, ["measure", "key"], outer, window_us)
+
+
+def profile_frames(samples: DataFrame, profile: Profile, cfg: ProfileConfig, outer: S.Grid,
+                   nodes: DataFrame | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+    """All measures of a profile as two frames, ``(avg, max)``, each ``measure, key, t, value``.
+
+    One counter pass, one point pass and one raw pass, whatever the number
+    of measures; each pass aggregates all its measures at once.
     """
     step, rw, stale = cfg.step_us, cfg.rate_window_us, cfg.staleness_us
     inner = S.inner_grid(outer, step, rw)
     strip = profile.strip_instance_port
     base = samples if nodes is None else S.on_known_nodes(samples, nodes)
-    out: dict[str, tuple[DataFrame, DataFrame]] = {}
+    avgs, maxes = [], []
+
+    def by_style(*styles):
+        return [m for m in profile.measures if m.style in styles]
 
-    counters = profile.operand_metrics(["counter"])
+    counters = by_style("counter")
     if counters:
+        metrics = profile.operand_metrics(["counter"])
         lo = min(outer.start_us - step, inner.start_us - rw) - stale
-        p = S.prepare(base, counters, lo, outer.end_us, where=_where(profile, counters))
-        pairs = S.counter_pairs(p, stale)
-        r_step = S.windowed_rate(pairs, outer, step)
-        r_inner = S.windowed_rate(pairs, inner, rw)
-        for m in profile.measures:
-            if m.style != "counter":
-                continue
-            keys = ["series_key"] if m.by is None else list(m.by)
-            avg = _combine(r_step, m, strip)
-            mx = S.outer_over_inner(_combine(r_inner, m, strip), keys, outer, step)
-            out[m.name] = (avg, mx.select(*keys, "t", F.col("max_value").alias("value")))
-
-    points = profile.operand_metrics(["derived", "mixed"])
-    if points:
-        p = S.prepare(base, points, inner.start_us - stale, outer.end_us, where=_where(profile, points))
-        pts = S.point_values(p, inner, stale)
-        for m in profile.measures:
-            if m.style not in ("derived", "mixed"):
-                continue
-            keys = ["series_key"] if m.by is None else list(m.by)
-            o = S.outer_over_inner(_combine(pts, m, strip), keys, outer, step)
-            mx = o.select(*keys, "t", F.col("max_value").alias("value"))
-            if m.style == "derived":
-                out[m.name] = (o.select(*keys, "t", F.col("avg_value").alias("value")), mx)
-            else:
-                out[m.name] = (None, mx)
-
-    raws = profile.operand_metrics(["raw", "mixed"])
+        p = S.prepare(base, metrics, lo, outer.end_us, where=_where(profile, metrics))
+        pairs = materialize(S.counter_pairs(p, stale))
+        avgs.append(_combine_all(S.windowed_rate(pairs, outer, step), counters, strip))
+        mx = _outer(_combine_all(S.windowed_rate(pairs, inner, rw), counters, strip), outer, step)
+        maxes.append(mx.select("measure", "key", "t", F.col("max_value").alias("value")))
+
+    pointed = by_style("derived", "mixed")
+    if pointed:
+        metrics = profile.operand_metrics(["derived", "mixed"])
+        p = S.prepare(base, metrics, inner.start_us - stale, outer.end_us, where=_where(profile, metrics))
+        o = _outer(_combine_all(S.point_values(p, inner, stale), pointed, strip), outer, step)
+        maxes.append(o.select("measure", "key", "t", F.col("max_value").alias("value")))
+        derived = [m.name for m in pointed if m.style == "derived"]
+        if derived:
+            avgs.append(o.filter(F.col("measure").isin(derived))
+                        .select("measure", "key", "t", F.col("avg_value").alias("value")))
+
+    raws = by_style("raw", "mixed")
     if raws:
-        p = S.prepare(base, raws, outer.start_us - step, outer.end_us, where=_where(profile, raws))
+        metrics = profile.operand_metrics(["raw", "mixed"])
+        p = S.prepare(base, metrics, outer.start_us - step, outer.end_us, where=_where(profile, metrics))
         ot = S.over_time(p, outer, step)
-        for m in profile.measures:
-            if m.style not in ("raw", "mixed"):
-                continue
-            keys = ["series_key"] if m.by is None else list(m.by)
-            avg = _combine(ot, m, strip, value="avg_value")
-            if m.style == "raw":
-                out[m.name] = (avg, _combine(ot, m, strip, value="max_value"))
-            else:
-                out[m.name] = (avg, out[m.name][1])
+        avgs.append(_combine_all(ot, raws, strip, value="avg_value"))
+        only_raw = [m for m in raws if m.style == "raw"]
+        if only_raw:
+            maxes.append(_combine_all(ot, only_raw, strip, value="max_value"))
+
+    def union(frames):
+        if not frames:
+            return None
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    return union(avgs), union(maxes)
+
+
+def measure_values(samples: DataFrame, profile: Profile, cfg: ProfileConfig, outer: S.Grid,
+                   nodes: DataFrame | None = None) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Per measure: (avg rows, max rows), keyed by the measure's labels (or ``series_key``) and ``t``."""
+    avg, mx = profile_frames(samples, profile, cfg, outer, nodes)
+    out = {}
+    for m in profile.measures:
+        if m.by is None:
+            cols = [F.col("key").alias("series_key")]
+        else:
+            km = F.map_from_entries(F.col("key"))
+            cols = [km[k].alias(k) for k in m.by]
+
+        def pick(df):
+            return df.filter(F.col("measure") == m.name).select(*cols, "t", "value")
+        out[m.name] = (pick(avg), pick(mx))
     return out
 
 
@@ -161,13 +213,16 @@ def evaluate(samples: DataFrame, profile: Profile, cfg: ProfileConfig, outer: S.
              nodes: DataFrame | None = None) -> DataFrame:
     """All ``<prefix><measure>_avg`` and ``_max`` series of a profile, as samples."""
     outer = outer or S.Grid.trailing(cfg.as_of_us, cfg.history_us, cfg.step_us, skip_latest=True)
-    values = measure_values(samples, profile, cfg, outer, nodes)
+    avg, mx = profile_frames(samples, profile, cfg, outer, nodes)
     parts = []
-    for m in profile.measures:
-        avg, mx = values[m.name]
-        for suffix, df in (("_avg", avg), ("_max", mx)):
-            parts.append(S.to_samples(df, f"{profile.prefix}{m.name}{suffix}", m.by, profile.static,
-                                      profile.strip_instance_port))
+    for suffix, df in (("_avg", avg), ("_max", mx)):
+        if df is None:
+            continue
+        metric = F.concat(F.lit(profile.prefix), F.col("measure"), F.lit(suffix))
+        labels = F.map_from_entries(F.col("key"))
+        parts.append(S.relabel(df.select(metric.alias("metric"), labels.alias("labels"),
+                                         F.timestamp_micros("t").alias("ts"), F.col("value").cast("double")),
+                               None, profile.static, profile.strip_instance_port))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -348,21 +403,16 @@ def filesystem_usage(samples: DataFrame, cfg: ProfileConfig, nodes: DataFrame |
     p = S.prepare(base, [size, free, avail], grid.start_us - cfg.staleness_us, grid.end_us,
                   where=fstype_not_in(PSEUDO_FS_MOUNTS))
     pts = S.point_values(p, grid, cfg.staleness_us)
-    static = {"cluster": cfg.cluster}
-    defs = [
-        ("cluster_filesystem_total_bytes", (size,), lambda o: o[size]),
-        ("cluster_filesystem_free_bytes", (free,), lambda o: o[free]),
-        ("cluster_filesystem_used_bytes", (size, free), lambda o: o[size] - o[free]),
-        ("cluster_filesystem_used_percent", (avail, size), used_percent(avail, size)),
+    measures = [
+        Measure("cluster_filesystem_total_bytes", "derived", (size,), None, lambda o: o[size]),
+        Measure("cluster_filesystem_free_bytes", "derived", (free,), None, lambda o: o[free]),
+        Measure("cluster_filesystem_used_bytes", "derived", (size, free), None, lambda o: o[size] - o[free]),
+        Measure("cluster_filesystem_used_percent", "derived", (avail, size), None, used_percent(avail, size)),
     ]
-    parts = []
-    for name, ops, f in defs:
-        vals = _combine(pts, Measure(name, "derived", ops, None, f), strip=False)
-        parts.append(S.to_samples(vals, name, None, static, strip_instance_port=True))
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    return out
+    vals = _combine_all(pts, measures, strip=False)
+    out = vals.select(F.col("measure").alias("metric"), F.map_from_entries("key").alias("labels"),
+                      F.timestamp_micros("t").alias("ts"), F.col("value").cast("double"))
+    return S.relabel(out, None, {"cluster": cfg.cluster}, strip_instance_port=True)
 
 
 def server_gauges(samples: DataFrame, cfg: ProfileConfig, where: Column | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from capsight.operators import profiles as pr
 from capsight.operators import querylog as ql
 from capsight.operators import timerange as tr
 from capsight.operators import validate as va
+from capsight.session import materialize
 from capsight.sources.exports import read_export, write_table
 from capsight.sources.promtext import read_prom_text, write_prom_text
 from capsight.sources.tables import read_table, table_path
@@ -75,7 +76,7 @@ class Inputs:
             history = max(self.cfg.history_us, self.cfg.range_history_us)
             scoped = ql.scope_log(self.table("query_log"), self.cfg, ql.READ_WRITE_KINDS, ql.OUTCOME_TYPES,
                                   history_us=history)
-            self._cache["_log"] = scoped.checkpoint(eager=True)
+            self._cache["_log"] = materialize(scoped)
         return self._cache["_log"]
 
     @property

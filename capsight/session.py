@@ -38,3 +38,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/capsight-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds several branches of a plan: it is
+    computed once instead of once per branch, and its lineage is cut, so a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = checkpoint_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
