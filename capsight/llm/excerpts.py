@@ -22,8 +22,17 @@ def with_excerpts(docs: DataFrame, chars: int, text: str = "text", doc_id: str =
 
 
 def balanced_sample(rows: DataFrame, label: str, size: int) -> list[tuple]:
-    """At most ``size`` (label, excerpt) pairs, as many of each label as there are to have, in a fixed order."""
-    labels = rows.select(label).distinct().limit(size).count()
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(label).orderBy("place")))
-    found = ranked.where(F.col("rank") <= size // max(1, labels)).select(label, "excerpt").collect()
+    """At most ``size`` (label, excerpt) pairs, as many of each label as there are to have, in a fixed order.
+
+    Of a frequent label only places below a bound compete, a few times the rows
+    wanted, so the task that ranks a label reads a bounded number of rows.
+    """
+    counts = dict(tuple(r) for r in rows.groupBy(label).count().limit(size).collect())
+    if not counts:
+        return []
+    each = size // len(counts)
+    bounds = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, min(1.0, (4 * each + 20) / n))))
+    near = rows.where(F.shiftrightunsigned("place", 11) < bounds[F.col(label)] * float(1 << 53))
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy(label).orderBy(F.shiftrightunsigned("place", 11), "place")))
+    found = ranked.where(F.col("rank") <= each).select(label, "excerpt").collect()
     return sorted((r[0], bytes(r[1])) for r in found)
