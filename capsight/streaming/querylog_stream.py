@@ -1,31 +1,31 @@
 """Read counts and failure counts maintained from the query log read as a stream.
 
-The stream deduplicates rows collected twice and aggregates per half-open,
-epoch-aligned bucket.  Both the deduplication and the aggregation state are
-bounded by an event-time watermark whose delay, ``lateness``, must exceed
-the latest a row can arrive: rows within it always reach their bucket, and
-state older than it is dropped.
-
-Each micro-batch emits the new totals of the buckets it touched; the sink
-writes them under ``updates/batch=<id>`` with overwrite, so a retried batch
-replaces its own output.  With the query's checkpoint holding offsets and
-state, a restarted stream neither loses nor double-counts rows.  The
-current table is the newest total per key across batches.
+A row may arrive long after its event time, and servers with a wrong clock log
+rows ahead of it, so no bucket is ever closed.  Each micro-batch keeps its rows
+under ``rows/batch=<id>``, by UTC day.  The days it touched are then counted anew
+from all rows kept of them, rows equal in every column once, and replace those
+days in ``totals``.
+
+A repeated batch replaces its own rows and counts the same days again.  With the
+stream's progress beside them, a restarted stream neither loses nor double-counts
+rows.  A batch costs as much as the days it touches, however long the log is.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from capsight.config import ProfileConfig
+from capsight.functions.columns import bucket_bounds, utc_date
 from capsight.operators.querylog import FINISHED, OUTCOME_TYPES, READ_WRITE_KINDS, conform_log, outcome_flags, \
-    positional_pairs
+    positional_pairs, scope_log
 from capsight.sources.tables import QUERY_LOG
 
-DEFAULT_LATENESS = timedelta(days=90)
+Count = Callable[[DataFrame, ProfileConfig], DataFrame]
 
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,53 +36,59 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return r.parquet(path)
 
 
-def _scoped(stream: DataFrame, cfg: ProfileConfig, kinds, types, lateness: timedelta) -> DataFrame:
-    s = stream.filter((F.col("is_initial_query") == 1) & F.col("query_kind").isin(list(kinds))
-                      & F.col("type").isin(list(types)) & F.array_contains("databases", cfg.database))
-    delay = f"{int(lateness.total_seconds())} seconds"
-    return conform_log(s.withWatermark("event_time", delay).dropDuplicates())
+def _bucketed(rows: DataFrame, cfg: ProfileConfig) -> DataFrame:
+    start, end = bucket_bounds("event_time", cfg.bucket_us)
+    return rows.withColumns({"start_time": start, "end_time": end})
 
 
-def _bucket(df: DataFrame, cfg: ProfileConfig) -> DataFrame:
-    minutes = int(cfg.bucket.total_seconds() // 60)
-    return df.withColumn("w", F.window("event_time", f"{minutes} minutes"))
+def read_counts(log: DataFrame, cfg: ProfileConfig) -> DataFrame:
+    """Finished Selects per profiled table and bucket, over all event times."""
+    scoped = scope_log(log, cfg, ("Select",), FINISHED, lookback=False)
+    pairs = _bucketed(positional_pairs(scoped, cfg.database), cfg)
+    return pairs.groupBy("database", "table", "start_time", "end_time").agg(F.count("*").alias("queries"))
 
 
-def read_counts_stream(stream: DataFrame, cfg: ProfileConfig, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
-    s = _bucket(positional_pairs(_scoped(stream, cfg, ("Select",), FINISHED, lateness), cfg.database), cfg)
-    g = s.groupBy("database", "table", "w").agg(F.count(F.lit(1)).alias("queries"))
-    return g.select("database", "table", F.col("w.start").alias("start_time"), F.col("w.end").alias("end_time"),
-                    "queries")
-
-
-def failure_counts_stream(stream: DataFrame, cfg: ProfileConfig, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
-    s = _bucket(outcome_flags(_scoped(stream, cfg, READ_WRITE_KINDS, OUTCOME_TYPES, lateness)), cfg)
+def failure_counts(log: DataFrame, cfg: ProfileConfig) -> DataFrame:
+    """Selects and Inserts and their failures per kind and bucket, over all event times."""
+    scoped = scope_log(log, cfg, READ_WRITE_KINDS, OUTCOME_TYPES, lookback=False)
     fail = F.col("is_failure")
-    g = s.groupBy("query_kind", "w").agg(
-        F.count(F.lit(1)).alias("queries"), F.count_if(fail).alias("failures"),
+    return _bucketed(outcome_flags(scoped), cfg).groupBy("query_kind", "start_time", "end_time").agg(
+        F.count("*").alias("queries"), F.count_if(fail).alias("failures"),
         F.count_if(fail & F.col("is_denied")).alias("denials"),
         F.count_if(fail & F.col("is_timeout")).alias("timeouts"))
-    return g.select("query_kind", F.col("w.start").alias("start_time"), F.col("w.end").alias("end_time"),
-                    "queries", "failures", "denials", "timeouts")
 
 
-def run_to_table(agg: DataFrame, out: str, checkpoint: str, keys: list[str], available_now: bool = True):
-    """Run an aggregating stream into ``out`` with exactly-once batch output.
+def _with_day(schema: StructType) -> StructType:
+    return StructType([*schema.fields]).add("day", DateType())
 
-    Returns the started query; with ``available_now`` it stops once the
-    input present at start has been processed.
-    """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}"))
 
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+def maintain(stream: DataFrame, count: Count, cfg: ProfileConfig, out: str, available_now: bool = True):
+    """Keep the totals of ``count`` under ``out`` current with ``stream``; returns the started query.
 
-
-def current_table(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The newest total per key across all written batches."""
-    u = spark.read.parquet(f"{out}/updates")
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return u.withColumn("_r", F.row_number().over(latest)).filter("_r = 1").drop("_r", "batch_id", "batch")
+    With ``available_now`` it stops once the input present at start is counted.
+    """
+    columns, schema = stream.columns, _with_day(stream.schema)
+    day = utc_date(bucket_bounds("event_time", cfg.bucket_us)[0])
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        spark, own = batch.sparkSession, f"{out}/rows/batch={batch_id}"
+        batch.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(own)
+        touched = [r[0] for r in spark.read.schema(schema).parquet(own).select("day").distinct().collect()]
+        if touched:
+            kept = spark.read.schema(schema).parquet(f"{out}/rows").where(F.col("day").isin(touched)).select(*columns)
+            (count(kept, cfg).withColumn("day", utc_date("start_time"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/totals"))
+
+    # Only rows that some total can use are kept.
+    used = stream.where((F.col("is_initial_query") == 1) & F.col("query_kind").isin(*READ_WRITE_KINDS)
+                        & F.array_contains("databases", cfg.database))
+    writer = used.writeStream.option("checkpointLocation", f"{out}/progress").foreachBatch(take)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def current_totals(spark: SparkSession, count: Count, cfg: ProfileConfig, out: str) -> DataFrame:
+    """The totals as of the last batch; empty as long as no batch had rows."""
+    schema = count(spark.createDataFrame([], QUERY_LOG), cfg).schema
+    spark.createDataFrame([], _with_day(schema)).write.mode("ignore").partitionBy("day").parquet(f"{out}/totals")
+    return spark.read.schema(_with_day(schema)).parquet(f"{out}/totals").select(*schema.names)
