@@ -49,9 +49,10 @@ def user_group(user: "Column | str", human_user: str) -> Column:
 
 
 # Literal masking for query fingerprints, applied in this order.
-QUOTED_STRING = r"'(?:[^']++|'')*'"
+# Possessive throughout: a backtracking group would need stack space for every list element.
+QUOTED_STRING = r"(?:'[^']*+')++"
 FREE_NUMBER = r"(?<![A-Za-z0-9_])[0-9]+"
-PLACEHOLDER_LIST = r"\?(?:\s*,\s*\?)+"
+PLACEHOLDER_LIST = r"\?(?:\s*+,\s*+\?)++"
 WHITESPACE_RUN = r"[ \t\r\n]+"
 
 
@@ -68,9 +69,14 @@ def truncate2(x: Column) -> Column:
     """Truncate a non-negative double to two decimals as ``decimal(9,2)``.
 
     Going through ``decimal(24,9)`` keeps 1.15 at 1.15, where ``floor(x*100)``
-    would give 1.14.
+    would give 1.14.  A value too large for the type is null.
     """
-    return F.floor(x.cast("decimal(24,9)"), F.lit(2)).cast("decimal(9,2)")
+    return F.floor(x.try_cast("decimal(24,9)"), F.lit(2)).try_cast("decimal(9,2)")
+
+
+def at_least(x: Column, floor: float) -> Column:
+    """``x`` clamped from below; a missing value stays missing."""
+    return F.when(x.isNotNull(), F.greatest(x, F.lit(float(floor))))
 
 
 def strip_port(instance: "Column | str") -> Column:

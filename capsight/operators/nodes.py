@@ -17,7 +17,7 @@ from capsight.operators import series as S
 from capsight.operators.sizing import broadcast_if_small
 
 # Start of the resource block of a captured machine description, and its end.
-ALLOCATED_BLOCK = r"(?s)(?:^|\n)Allocated resources:[^\n]*\n(.*?)(?:\nEvents:|$)"
+ALLOCATED_BLOCK = r"(?s)(?:^|\n)Allocated resources:[^\n]*(.*?)(?:\nEvents:|$)"
 # A resource line: name, request, (request %), limit, (limit %).
 RESOURCE_LINE = r"^{name}[ \t]+(\S+)[ \t]+\((\d+)%\)[ \t]+(\S+)[ \t]+\((\d+)%\)[ \t]*$"
 
@@ -244,46 +244,40 @@ def node_storage_summary(nodes: DataFrame, samples: DataFrame, cfg: ProfileConfi
 
 # --- chart data ------------------------------------------------------------------
 
-# Families of profile output metrics, by name prefix.
-FAMILIES = (("node_", "machine"), ("cluster_filesystem_", "filesystem"), ("pod_", "pod"),
-            ("clickhouse_", "server"), ("table_written", "writes"))
-DISK_IO_CHART_MEASURES = ("disk_read_mbps", "disk_write_mbps", "disk_read_iops", "disk_write_iops",
-                          "disk_read_await_ms", "disk_write_await_ms", "disk_io_util_percent")
+WRITTEN = "table_written_rows"
 
 
-def chart_series(profiles: DataFrame, samples: DataFrame, nodes: DataFrame, trailing_days: int = 3) -> DataFrame:
-    """Chart-ready series from profile outputs.
+def charted_metrics(cfg: ProfileConfig) -> list[tuple[str, str, float, str | None]]:
+    """(metric, family, divisor to the chart unit, kind of device) of every charted profile output."""
+    profiles = (("machine", pr.node_profile(cfg)), ("pod", pr.pod_profile(cfg)), ("server", pr.server_profile(cfg)))
+    rows = [(f"{profile.prefix}{m.name}_{statistic}", family, m.chart_divisor, m.device)
+            for family, profile in profiles for m in profile.measures if m.charted for statistic in ("avg", "max")]
+    mounts = [(f"cluster_filesystem_{name}", "filesystem", 1.0, None)
+              for name in ("total_bytes", "free_bytes", "used_bytes", "used_percent")]
+    return [*rows, *mounts, (WRITTEN, "writes", 1.0, None)]
 
-    Drops swap, combined await and non-TCP connection series; scales memory
-    byte and tracking series to GiB; keeps machine disk series of each
-    machine's primary device only; keeps the last ``trailing_days`` of write
-    volume; tags each metric with its family.
+
+def chart_series(profiles: DataFrame, samples: DataFrame, nodes: DataFrame, cfg: ProfileConfig,
+                 trailing_days: int = 3) -> DataFrame:
+    """Chart-ready series from profile outputs, tagged with their family.
+
+    Each measure's definition says whether it is charted, in which unit, and
+    whether only the machine's primary device is of interest.  Of the write
+    volume the last ``trailing_days`` are kept.
     """
-    m = F.lower(F.col("metric"))
-    drop = (m.contains("swap_usage") | m.startswith("disk_await_ms")
-            | (m.startswith("clickhouse_") & m.contains("connections") & ~m.contains("tcp_connections")))
-    p = profiles.filter(~drop)
-    is_mem = m.contains("memory") & (m.contains("bytes") | m.contains("memory_tracking"))
-    p = p.withColumn("value", F.when(is_mem, F.col("value") / F.lit(GIB)).otherwise(F.col("value")))
-    prim = broadcast_if_small(primary_devices(samples, nodes))
-    keyed = p.withColumn("_inst", label("labels", "instance"))
-    j = keyed.join(prim, keyed["_inst"] == prim["instance"], "left")
-    dev = F.col("labels")["device"]
-    usage = m.contains("disk_usage_percent") & m.startswith("node_")
-    disk_io = F.lit(False)
-    for k in DISK_IO_CHART_MEASURES:
-        disk_io = disk_io | m.contains(k)
-    keep = (F.when(usage, F.col("primary").isNotNull() & (dev.isNull() | (dev == "") | (dev == F.col("primary"))))
-            .when(disk_io, F.col("resolved").isNotNull() & (dev == F.col("resolved")))
-            .otherwise(F.lit(True)))
-    j = j.filter(F.coalesce(keep, F.lit(False))).select("metric", "labels", "ts", "value")
-    writes = j.filter(F.col("metric").startswith("table_written"))
-    others = j.filter(~F.col("metric").startswith("table_written"))
-    out = others.unionByName(S.trailing_window(writes, trailing_days))
-    family = F.lit("other")
-    for prefix, fam in reversed(FAMILIES):
-        family = F.when(F.col("metric").startswith(prefix), F.lit(fam)).otherwise(family)
-    return out.withColumn("family", family).select("family", "metric", "labels", "ts", "value")
+    rules = profiles.sparkSession.createDataFrame(
+        charted_metrics(cfg), "metric string, family string, divisor double, device_kind string")
+    # One row per charted metric, some dozens.
+    charted = profiles.join(F.broadcast(rules), "metric").withColumn("value", F.col("value") / F.col("divisor"))
+    own = primary_devices(samples, nodes).withColumnRenamed("instance", "_machine")
+    device = label("labels", "device")
+    shown = (F.when(F.col("device_kind") == pr.DISK, device == F.col("resolved"))
+             .when(F.col("device_kind") == pr.MOUNT, F.col("primary").isNotNull() & device.isin(F.lit(""), F.col("primary")))
+             .otherwise(F.lit(True)))
+    charted = charted.join(broadcast_if_small(own), label("labels", "instance") == F.col("_machine"), "left").where(shown)
+    charted = charted.select("family", "metric", "labels", "ts", "value")
+    writes = S.trailing_window(charted.where(F.col("metric") == WRITTEN).drop("family"), trailing_days)
+    return charted.where(F.col("metric") != WRITTEN).unionByName(writes.withColumn("family", F.lit("writes")))
 
 
 def top_series(chart: DataFrame, n: int = 10) -> DataFrame:

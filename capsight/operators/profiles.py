@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capsight.config import ProfileConfig
-from capsight.functions.columns import label, strip_port
+from capsight.functions.columns import GIB, at_least, label, strip_port
 from capsight.operators import series as S
 from capsight.session import materialize
 
@@ -44,15 +44,26 @@ PSEUDO_FS_USAGE = ("tmpfs", "overlay")
 PSEUDO_FS_MOUNTS = ("tmpfs", "overlay", "shm", "autofs", "cgroup", "nsfs")
 
 
+DISK, MOUNT = "disk", "mount"
+
+
 @dataclass(frozen=True)
 class Measure:
-    """One derived measure; ``formula=None`` sums every operand series."""
+    """One derived measure; ``formula=None`` sums every operand series.
+
+    The last three fields say how it is charted: the divisor to its chart unit,
+    the kind of device (``DISK`` or ``MOUNT``) of which only each machine's primary
+    one is shown, and whether it is charted at all.
+    """
 
     name: str
     style: str
     operands: tuple[str, ...]
     by: tuple[str, ...] | None
     formula: Formula | None = None
+    chart_divisor: float = 1.0
+    device: str | None = None
+    charted: bool = True
 
 
 @dataclass(frozen=True)
@@ -237,7 +248,7 @@ def scaled(op: str, k: float) -> Formula:
 
 def used_percent(avail: str, total: str, floor: float | None = None) -> Formula:
     def f(ops: dict[str, Column]) -> Column:
-        den = ops[total] if floor is None else F.greatest(ops[total], F.lit(floor))
+        den = ops[total] if floor is None else at_least(ops[total], floor)
         return F.lit(100.0) * (F.lit(1.0) - F.try_divide(ops[avail], den))
     return f
 
@@ -246,7 +257,7 @@ def await_ms(time_ops: Sequence[str], count_ops: Sequence[str]) -> Formula:
     def f(ops: dict[str, Column]) -> Column:
         t = sum((ops[o] for o in time_ops[1:]), ops[time_ops[0]])
         n = sum((ops[o] for o in count_ops[1:]), ops[count_ops[0]])
-        return F.lit(1000.0) * F.try_divide(t, F.greatest(n, F.lit(0.001)))
+        return F.lit(1000.0) * F.try_divide(t, at_least(n, 0.001))
     return f
 
 
@@ -285,8 +296,8 @@ def pod_profile(cfg: ProfileConfig) -> Profile:
         measures=(
             Measure("cpu_usage_percent", "counter", (cpu,), ("pod",), scaled(cpu, 100.0)),
             Measure("cpu_throttle_percent", "counter", (thr,), ("pod",), scaled(thr, 100.0)),
-            Measure("memory_usage_bytes", "mixed", (ws,), ("pod",)),
-            Measure("memory_usage_bytes_total", "mixed", (mu,), ("pod",)),
+            Measure("memory_usage_bytes", "mixed", (ws,), ("pod",), chart_divisor=GIB),
+            Measure("memory_usage_bytes_total", "mixed", (mu,), ("pod",), chart_divisor=GIB),
             Measure("net_rx_mbps", "counter", (rx,), ("pod",), scaled(rx, 1e-6)),
             Measure("net_tx_mbps", "counter", (tx,), ("pod",), scaled(tx, 1e-6)),
         ),
@@ -324,8 +335,14 @@ SERVER_GAUGES = (
 )
 
 
+BYTE_GAUGES = ("memory_tracking",)
+# Connections of protocols that are hardly used: kept in the profile, left out of charts.
+MINOR_GAUGES = ("http_connections", "mysql_connections", "postgresql_connections", "interserver_connections")
+
+
 def server_profile(cfg: ProfileConfig, where: Column | None = None) -> Profile:
-    measures = tuple(Measure(name, "derived", ops, ("instance",)) for name, ops in SERVER_GAUGES)
+    measures = tuple(Measure(name, "derived", ops, ("instance",), chart_divisor=GIB if name in BYTE_GAUGES else 1.0,
+                             charted=name not in MINOR_GAUGES) for name, ops in SERVER_GAUGES)
     inputs = {o: (where if where is not None else F.lit(True)) for _, ops in SERVER_GAUGES for o in ops}
     return Profile(measures, inputs, prefix="clickhouse_", static={"cluster": cfg.cluster})
 
@@ -347,19 +364,20 @@ def node_profile(cfg: ProfileConfig) -> Profile:
         measures=(
             Measure("cpu_usage_percent", "counter", (cpu,), inst, scaled(cpu, 100.0)),
             Measure("memory_usage_percent", "derived", (avail, total), None, used_percent(avail, total)),
-            Measure("disk_usage_percent", "derived", (fs_avail, fs_size), None, used_percent(fs_avail, fs_size)),
+            Measure("disk_usage_percent", "derived", (fs_avail, fs_size), None, used_percent(fs_avail, fs_size),
+                    device=MOUNT),
             Measure("load1", "raw", (n + "load1",), None),
             Measure("load5", "raw", (n + "load5",), None),
             Measure("load15", "raw", (n + "load15",), None),
             Measure("swap_usage_percent", "derived", (swap_free, swap_total), None,
-                    used_percent(swap_free, swap_total, floor=1.0)),
-            Measure("disk_read_mbps", "counter", (rb,), dev, scaled(rb, 1e-6)),
-            Measure("disk_write_mbps", "counter", (wb,), dev, scaled(wb, 1e-6)),
-            Measure("disk_read_await_ms", "counter", (rt, rc), dev, await_ms([rt], [rc])),
-            Measure("disk_write_await_ms", "counter", (wt, wc), dev, await_ms([wt], [wc])),
-            Measure("disk_io_util_percent", "counter", (io,), dev, scaled(io, 100.0)),
-            Measure("disk_read_iops", "counter", (rc,), dev, scaled(rc, 1.0)),
-            Measure("disk_write_iops", "counter", (wc,), dev, scaled(wc, 1.0)),
+                    used_percent(swap_free, swap_total, floor=1.0), charted=False),
+            Measure("disk_read_mbps", "counter", (rb,), dev, scaled(rb, 1e-6), device=DISK),
+            Measure("disk_write_mbps", "counter", (wb,), dev, scaled(wb, 1e-6), device=DISK),
+            Measure("disk_read_await_ms", "counter", (rt, rc), dev, await_ms([rt], [rc]), device=DISK),
+            Measure("disk_write_await_ms", "counter", (wt, wc), dev, await_ms([wt], [wc]), device=DISK),
+            Measure("disk_io_util_percent", "counter", (io,), dev, scaled(io, 100.0), device=DISK),
+            Measure("disk_read_iops", "counter", (rc,), dev, scaled(rc, 1.0), device=DISK),
+            Measure("disk_write_iops", "counter", (wc,), dev, scaled(wc, 1.0), device=DISK),
             Measure("net_rx_mbps", "counter", (rx,), inst, scaled(rx, 1e-6)),
             Measure("net_tx_mbps", "counter", (tx,), inst, scaled(tx, 1e-6)),
         ),

@@ -51,22 +51,20 @@ def conform_log(log: DataFrame) -> DataFrame:
 
 
 def lookback_filter(cfg: ProfileConfig, history_us: int | None = None) -> Column:
-    """``as_of - history <= event_time <= as_of``, plus a day bound for pruning.
-
-    ``event_date`` is the server's local day, so the day bound is widened by
-    two days on each side; it never decides membership, it only lets a
-    day-partitioned log skip whole partitions.
-    """
+    """``as_of - history <= event_time <= as_of``; the logged ``event_date`` has no say in it."""
     hist = cfg.history_us if history_us is None else history_us
     lo_us, hi_us = cfg.as_of_us - hist, cfg.as_of_us
     et = micros("event_time")
     cond = (et >= F.lit(lo_us)) & (et <= F.lit(hi_us))
-    lo_day = F.date_from_unix_date(F.lit(lo_us // _DAY_US - 2).cast("int"))
-    hi_day = F.date_from_unix_date(F.lit(hi_us // _DAY_US + 2).cast("int"))
-    day_cond = F.col("event_date").isNull() | F.col("event_date").between(lo_day, hi_day)
     ts_cond = (F.col("event_time") >= F.timestamp_micros(F.lit(lo_us))) & (
         F.col("event_time") <= F.timestamp_micros(F.lit(hi_us)))
-    return ts_cond & cond & day_cond
+    return ts_cond & cond
+
+
+def lookback_days(cfg: ProfileConfig, history_us: int | None = None) -> Column:
+    """The UTC days of the lookback, by which a cleaned log skips whole partitions."""
+    first, last = ((us // _DAY_US) for us in (cfg.as_of_us - (cfg.history_us if history_us is None else history_us), cfg.as_of_us))
+    return F.col("utc_date").between(*(F.date_from_unix_date(F.lit(day).cast("int")) for day in (first, last)))
 
 
 def scope_log(
@@ -94,6 +92,8 @@ def scope_log(
     )
     if lookback:
         cond = cond & lookback_filter(cfg, history_us)
+        if "utc_date" in log.columns:
+            cond = cond & lookback_days(cfg, history_us)
     out = log.filter(cond)
     if dedupe:
         out = out.dropDuplicates()
@@ -419,7 +419,7 @@ def normalize_event_time(df: DataFrame, column: str, time_type: "Column | str",
     return df.withColumn(out, normalize_time(F.col(column), time_type, fmt))
 
 
-def ingest_query_log(raw: DataFrame, path: str, files_per_day: int = 16) -> DataFrame:
+def ingest_query_log(raw: DataFrame, path: str) -> DataFrame:
     """Clean the raw query-log export once and write it partitioned by UTC day.
 
     Rows collected twice are dropped before conforming; ``utc_date`` is the
@@ -427,15 +427,17 @@ def ingest_query_log(raw: DataFrame, path: str, files_per_day: int = 16) -> Data
     day and is kept as it is).  Partitions are overwritten dynamically, so a
     rerun or a restart after a failure replaces the days it writes and never
     appends them twice.  Returns the written table, read back.
+
+    One exchange by ranges of (day, query id) serves both the comparison of rows
+    and the writing: a busy day is split over as many tasks as its rows ask for.
     """
-    cleaned = conform_log(raw.dropDuplicates()).withColumn("utc_date", utc_date("event_time"))
+    ranged = raw.withColumn("utc_date", utc_date("event_time")).repartitionByRange("utc_date", "query_id")
+    cleaned = conform_log(ranged.dropDuplicates())
     cols = ["query_id", "node_host", "event_date", "utc_date", "event_time", "type", "is_initial_query",
             "query_kind", "databases", "tables", "query", "user", "initial_user", "query_duration_ms",
             "read_bytes", "written_rows", "memory_usage", "exception_code", "exception"]
     extra = [c for c in cleaned.columns if c not in cols]
     (cleaned.select(*cols, *extra)
-     # Spread each day over several tasks: one day must never sit in one task.
-     .repartition("utc_date", F.pmod(F.xxhash64("query_id", "node_host", "event_time"), F.lit(files_per_day)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("utc_date").parquet(path))
     spark = raw.sparkSession

@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capsight.functions.columns import anchored, col_, display_key, label, micros, series_key, strip_port, without_name
+from capsight.functions.columns import at_least, anchored, col_, display_key, label, micros, series_key, strip_port, without_name
 from capsight.operators.sizing import broadcast_if_small
 
 HOUR_US = 3_600_000_000
@@ -338,7 +338,7 @@ def series_ratio(samples: DataFrame, grid: Grid, staleness_us: int, numerator: s
     def ratio(ops: dict[str, Column]) -> Column:
         den = ops[denominator]
         if floor is not None:
-            den = F.greatest(den, F.lit(float(floor)))
+            den = at_least(den, floor)
         return F.try_divide(ops[numerator], den)
 
     r = combine(pts, None, [numerator, denominator], ratio)
@@ -393,14 +393,14 @@ def trailing_window(samples: DataFrame, days: int = 3) -> DataFrame:
     return j.filter(F.col("ts") >= F.col("_newest") - F.expr(f"INTERVAL {int(days)} DAYS")).drop("_newest")
 
 
-def ingest_samples(raw: DataFrame, path: str, files_per_day: int = 8) -> DataFrame:
+def ingest_samples(raw: DataFrame, path: str) -> DataFrame:
     """Clean raw samples once and write them partitioned by metric and UTC day.
 
     Null and NaN values drop; ``__name__`` leaves the labels; of samples with
     equal metric, series and time the larger value stays.  Late rows land in
     the day of their own ``ts``.  Partitions are overwritten dynamically, so
-    a rerun or a restart replaces the days it writes.  Each (metric, day) is
-    spread over ``files_per_day`` tasks, so a hot metric never sits in one.
+    a rerun or a restart replaces the days it writes.  Rows are dealt by ranges of
+    (metric, day, series), so a hot metric takes as many tasks as its rows ask for.
     Returns the written table, read back.
     """
     p = prepare(raw)
@@ -408,8 +408,7 @@ def ingest_samples(raw: DataFrame, path: str, files_per_day: int = 8) -> DataFra
     out = d.select("metric", "series_key", F.map_from_entries("series_key").alias("labels"),
                    F.timestamp_micros("ts_us").alias("ts"), "value",
                    F.date_from_unix_date(F.floor(F.col("ts_us") / F.lit(86_400_000_000)).cast("int")).alias("utc_date"))
-    salt = F.pmod(F.xxhash64("series_key"), F.lit(files_per_day))
-    (out.repartition("metric", "utc_date", salt)
+    (out.repartitionByRange("metric", "utc_date", "series_key")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("metric", "utc_date").parquet(path))
     back = raw.sparkSession.read.parquet(path)

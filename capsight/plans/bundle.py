@@ -101,7 +101,8 @@ def _latency(by_group: bool):
 
 def _range(x: Inputs) -> DataFrame:
     refs = tr.attach_time_column(
-        ql.qualified_pairs(ql.with_user_group(ql.scope_log(x.log, x.cfg, ("Select",), ql.FINISHED, dedupe=False),
+        ql.qualified_pairs(ql.with_user_group(ql.scope_log(x.log, x.cfg, ("Select",), ql.FINISHED,
+                                                       history_us=x.cfg.range_history_us, dedupe=False),
                                               x.cfg.human_user), x.cfg.database),
         x.table("time_registry"))
     return tr.range_distribution(tr.estimate_range_days(tr.time_bound_evidence(refs)))
@@ -296,7 +297,7 @@ def workload_report(spark: SparkSession, out: str, samples: DataFrame, nodes: Da
                         F.col("internal_ip") == rx["instance"], "left").drop("instance")
                   .join(tx.withColumnRenamed("avg", "tx_mbps_avg").withColumnRenamed("max", "tx_mbps_max"),
                         F.col("internal_ip") == tx["instance"], "left").drop("instance"))
-    chart = nd.chart_series(profiles, samples, nodes)
+    chart = nd.chart_series(profiles, samples, nodes, cfg)
     reports = {
         "nodes": node_table,
         "node_storage": nd.node_storage_summary(nodes, samples, cfg),

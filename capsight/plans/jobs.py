@@ -134,6 +134,11 @@ def range_distribution(spark: SparkSession, root: str) -> DataFrame:
     return tr.range_distribution(_estimates(spark, root))
 
 
+def approx_range_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """The range distribution from a fixed-size sketch per group, for groups too large for exact percentiles."""
+    return tr.range_distribution(_estimates(spark, root), approximate=True)
+
+
 def widest_ranges(spark: SparkSession, root: str) -> DataFrame:
     return tr.widest_ranges(tr.range_distribution(_estimates(spark, root)))
 
@@ -422,13 +427,13 @@ def primary_device_series(spark: SparkSession, root: str) -> DataFrame:
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
     cfg = config(spark)
     samples, nodes = _samples(spark, root), _nodes(spark, root)
-    return nd.chart_series(pr.metric_profiles(samples, cfg, nodes), samples, nodes)
+    return nd.chart_series(pr.metric_profiles(samples, cfg, nodes), samples, nodes, cfg)
 
 
 def top_series(spark: SparkSession, root: str) -> DataFrame:
     cfg = config(spark)
     samples, nodes = _samples(spark, root), _nodes(spark, root)
-    return nd.top_series(nd.chart_series(pr.metric_profiles(samples, cfg, nodes), samples, nodes))
+    return nd.top_series(nd.chart_series(pr.metric_profiles(samples, cfg, nodes), samples, nodes, cfg))
 
 
 # --- text formats, ingest, bundle ------------------------------------------------

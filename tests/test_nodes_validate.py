@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from capsight.config import ProfileConfig
 from capsight.operators import nodes as nd
 from capsight.operators import validate as va
 from capsight.sources.tables import CLUSTER_NODES, METRIC_SAMPLES
@@ -82,3 +83,35 @@ def test_file_status_and_coverage(spark):
     s = va.validation_summary(files, va.metric_coverage(spark, root), limit=2).collect()[0]
     assert (s["files_total"], s["files_with_data"], s["files_empty"], s["files_no_data"]) == (7, 3, 1, 3)
     assert s["problems"] == ["a/empty.csv", "a/header.csv"] and s["truncated"] is True
+
+
+def test_inventory_ignores_lines_after_an_empty_block(spark):
+    text = "Allocated resources:\nEvents:\n  cpu 9 (9%) 9 (9%)\n"
+    row = ("n1", "10.0.0.1", "", "", "", "", "", "", "", text, [])
+    (r,) = nd.node_inventory(spark.createDataFrame([row], CLUSTER_NODES)).collect()
+    assert r["cpu_requests"] is None and r["cpu_limits_percent"] is None
+
+
+def test_files_in_a_folder_with_a_space(spark, tmp_path):
+    root = str(tmp_path / "a b+c")
+    _write(root, "x y/data.csv", "x,y\n1,2\n")
+    _write(root, "blank first.csv", "\n1,2\n")
+    _write(root, "only header.csv", "x,y\n\n \n")
+    _write(root, "m.prom", "m 1\n")
+    got = {r["relative_path"]: r["status"] for r in va.file_status(spark, root).collect()}
+    assert got == {"x y/data.csv": "HAS_DATA", "blank first.csv": "HAS_DATA", "only header.csv": "NO_DATA", "m.prom": "HAS_DATA"}
+    assert [tuple(r) for r in va.metric_coverage(spark, root).collect()] == [("m.prom", "m", "HAS_DATA", 1)]
+
+
+def test_charts_show_the_primary_device_in_chart_units(spark):
+    t = datetime(2025, 3, 9, tzinfo=timezone.utc)
+    size = [("node_filesystem_size_bytes", {"instance": "10.0.0.1:9100", "device": d, "fstype": "ext4"}, t, v)
+            for d, v in (("/dev/mapper/vg-data", 100.0), ("/dev/sda1", 50.0))]
+    machine = {"instance": "10.0.0.1"}
+    rows = [("node_disk_read_mbps_avg", machine | {"device": "dm-0"}, t, 1.0), ("node_disk_read_mbps_avg", machine | {"device": "sda1"}, t, 2.0),
+            ("node_disk_usage_percent_max", machine | {"device": "/dev/mapper/vg-data"}, t, 3.0), ("node_disk_usage_percent_max", machine | {"device": "/dev/sda1"}, t, 4.0),
+            ("node_swap_usage_percent_avg", machine, t, 5.0), ("clickhouse_http_connections_avg", machine, t, 6.0),
+            ("clickhouse_tcp_connections_avg", machine, t, 7.0), ("pod_memory_usage_bytes_avg", {"pod": "p"}, t, 8.0 * 2**30),
+            ("table_written_rows", {}, t, 9.0), ("table_written_rows", {}, t.replace(day=5), 10.0)]
+    got = nd.chart_series(spark.createDataFrame(rows, METRIC_SAMPLES), spark.createDataFrame(size, METRIC_SAMPLES), nodes(spark), ProfileConfig())
+    assert sorted((r["family"], r["value"]) for r in got.collect()) == [("machine", 1.0), ("machine", 3.0), ("pod", 8.0), ("server", 7.0), ("writes", 9.0)]

@@ -72,3 +72,14 @@ def test_plans_stay_in_the_jvm_and_push_down(spark, data_dir):
     plan = _plan(jobs.server_gauges(spark, root))
     assert "In(metric, [ClickHouseMetrics_GlobalThreadActive" in plan and "GreaterThanOrEqual(ts," in plan
     assert "query_duration_ms" not in plan
+
+
+@pytest.mark.parametrize("missing", [None, "read_time_seconds", "write_time_seconds", "reads_completed", "writes_completed"])
+def test_await_needs_all_its_counters(spark, missing):
+    # Each counter grows steadily: 0.01 s busy and 2 operations a second, reads and writes alike.
+    cfg = ProfileConfig(as_of=AS_OF, history=timedelta(minutes=8))
+    lbl = {"instance": "10.0.0.1:9100", "device": "sda"}
+    rows = [(f"node_disk_{name}_total", lbl, s, rate * (2000 - s)) for s in range(0, 800, 30) for name, rate in
+            (("read_time_seconds", 0.01), ("write_time_seconds", 0.01), ("reads_completed", 2.0), ("writes_completed", 2.0)) if name != missing]
+    got = [r["value"] for r in pr.combined_disk_await(_samples(spark, rows), cfg).collect()]
+    assert (got == []) if missing else (got and all(v == pytest.approx(5.0) for v in got))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from capsight.config import ProfileConfig
 from capsight.functions.columns import fingerprint
 from capsight.operators import querylog as ql
-from capsight.sources.tables import QUERY_LOG
+from capsight.sources.tables import QUERY_LOG, read_table
 
 CFG = ProfileConfig(as_of=datetime(2024, 1, 31, tzinfo=timezone.utc), human_user="analyst")
 
@@ -107,3 +107,21 @@ def test_normalize_time(spark):
     got = ql.normalize_event_time(df, "v", F.col("t")).collect()
     secs = [None if r["event_time_norm"] is None else int(r["event_time_norm"].timestamp()) for r in got]
     assert secs == [1741521600, 1741521600, 1741521600, 1741521600, -1, 1741521600, None, None]
+
+
+def test_fingerprint_of_very_long_texts(spark):
+    numbers = "SELECT a FROM t WHERE x IN (" + ", ".join(map(str, range(100_000))) + ")"
+    quotes = "SELECT '" + "''" * 100_000 + "' , 'b'"
+    df = spark.createDataFrame([(0, numbers), (1, quotes), (2, "SELECT 'it''s', 'a'")], "i int, q string")
+    got = [r["f"] for r in df.select("i", fingerprint("q").alias("f")).orderBy("i").collect()]
+    assert got == ["SELECT a FROM t WHERE x IN (?..)", "SELECT ?..", "SELECT ?.."]
+
+
+def test_cleaned_log_is_the_same_after_a_second_run(spark, data_dir, tmp_path):
+    raw = read_table(spark, f"{data_dir}/sf0.001", "query_log")
+    first = ql.ingest_query_log(raw, str(tmp_path / "log")).count()
+    assert first == raw.distinct().count()
+    again = ql.ingest_query_log(raw, str(tmp_path / "log"))
+    assert again.count() == first
+    # Its days only serve to skip partitions.
+    assert ql.scope_log(again, ProfileConfig(), dedupe=False).count() == ql.scope_log(raw, ProfileConfig()).count()

@@ -96,3 +96,9 @@ def test_relabel_and_selection(spark):
     rl = S.relabel(df, "n", {"cluster": "c1"}, True).orderBy("value").collect()
     assert rl[0]["labels"] == {"instance": "10.0.0.1", "device": "loop0", "cluster": "c1"}
     assert rl[0]["metric"] == "n"
+
+
+def test_ratio_needs_both_series(spark):
+    rows = [("n", {"a": "1"}, 120, 6.0), ("d", {"a": "1"}, 120, 0.5), ("n", {"a": "2"}, 120, 7.0), ("d", {"a": "3"}, 120, 8.0)]
+    got = S.series_ratio(samples(spark, rows), grid([120, 240]), 60 * SEC, "n", "d", floor=1.0).collect()
+    assert [(r["labels"], r["ratio"]) for r in got] == [({"a": "1"}, 6.0)]
