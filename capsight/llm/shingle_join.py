@@ -6,13 +6,12 @@ their sizes.  Small and large sets use that differently:
 * A small set is listed under all its subsets that lack up to that many
   shingles; two linked sets have such a subset in common.
 * A large set is cut into more parts than there can be differences, by ranges of
-  the shingles' hashes, and listed under each part, or under the first 40 if there
-  are more.  Two linked sets agree in two fifths of their parts or more, while sets
-  that only share a passage agree in a few.
+  the shingles' hashes, and listed under each part but a few of the smallest, which
+  unrelated sets share most often.  Further parts make up for those, so two linked
+  sets agree in at least one listed part.
 
 The boundary is the largest size at which subsets cost less than lists.  Sets
-listed together in a tenth of their lists form families; two sets right at the
-threshold miss that less than once in 100,000 times.  Within a family, inverted lists of shingles are
+that share a single list form families.  Within a family, inverted lists of shingles are
 scanned to count all overlaps exactly; large families are split into blocks that
 are compared two by two, so no pair is ever written out.
 """
@@ -35,8 +34,6 @@ from capsight.llm.storage import stored
 
 #: What one listed subset may cost against one listed part, whose lists are longer and bring more false candidates.
 SUBSET_GAIN = 32
-#: Parts under which a large set is listed at most.
-LISTED = 40
 BATCH_BYTES = 1 << 20
 BLOCK_SHINGLES = 400_000
 #: Rows of (set, family) that are broadcast at most, about 30 MB; more are joined by a shuffle.
@@ -53,7 +50,7 @@ class Lists:
         self.classes = [self.small]
         while self.classes[-1] < 1 << 40:
             self.classes.append(self._largest_partner(self.classes[-1]) + 1)
-        self._parts: dict[int, np.ndarray] = {}
+        self._parts: dict[int, tuple[int, np.ndarray]] = {}
 
     def _largest_partner(self, size: int) -> int:
         return size * 100 // self.percent
@@ -65,20 +62,16 @@ class Lists:
     def _subsets(self, size: int) -> int:
         return sum(comb(size, k) for k in range(self.differences(size) + 1))
 
-    def parts(self, tag: int) -> np.ndarray:
-        """Where the listed parts of a size class end, as hashes; the last part of all has no end."""
+    def parts(self, tag: int) -> tuple[int, np.ndarray]:
+        """Of a size class: how many of a set's smallest parts are not listed, and where its parts end, as hashes; the last has no end."""
         if tag not in self._parts:
-            count = self.differences(self.classes[tag + 1] - 1) + 1
-            self._parts[tag] = np.array([(k << 64) // count for k in range(1, min(count, LISTED + 1))], np.uint64)
+            most = self.differences(self.classes[tag + 1] - 1)
+            spare = (most + 8) // 16
+            # Two sets may leave out different parts, so both numbers are made up for.
+            count = most + 1 + 2 * spare
+            self._parts[tag] = spare, np.array([(k << 64) // count for k in range(1, count)], np.uint64)
         return self._parts[tag]
 
-    def needed(self, size: int) -> int:
-        """Lists that a set of ``size`` must share with another to be compared."""
-        if size < self.small:
-            return 1
-        own = int(np.searchsorted(self.classes, size, "right")) - 1
-        return max(1, len(self.parts(own)) // 10)
-
     def keys(self, found: np.ndarray) -> np.ndarray:
         """Keys of a sorted set of hashes."""
         size, keys = len(found), []
@@ -92,10 +85,12 @@ class Lists:
                 running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found)])
                 own = int(np.searchsorted(self.classes, size, "right")) - 1
                 for tag in range(max(0, own - 1), own + 1):
-                    ends = self.parts(tag)
-                    edges = np.concatenate([[0], np.searchsorted(found, ends), [size] if len(ends) < LISTED else []]).astype(np.int64)
-                    part = mixed(np.arange(len(edges) - 1, dtype=np.uint64) + np.uint64((tag + 1) << 32)) + running[edges[1:]] - running[edges[:-1]]
-                    keys.append(mixed(part)[np.diff(edges) > 0])
+                    spare, ends = self.parts(tag)
+                    edges = np.concatenate([[0], np.searchsorted(found, ends), [size]])
+                    sizes = np.diff(edges)
+                    part = mixed(np.arange(len(sizes), dtype=np.uint64) + np.uint64((tag + 1) << 32)) + running[edges[1:]] - running[edges[:-1]]
+                    listed = np.argsort(sizes, kind="stable")[spare:]
+                    keys.append(mixed(part[listed[sizes[listed] > 0]]))
         return np.concatenate(keys) if keys else found[:0]
 
 
@@ -131,8 +126,7 @@ def _sketcher(lists: Lists, words: int) -> Callable[[Iterator[pa.RecordBatch]],
                 # Equal sets have equal keys; one of them lists the keys for all in this task.
                 keys.append(None if value is None or value in seen else lists.keys(found).view(np.int64))
                 seen.add(value)
-            yield pa.record_batch([batch["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(hashes, pa.int64()), pa.array([lists.needed(len(s)) for s in sets], pa.int32()),
-                                   pa.array(keys, pa.list_(pa.int64()))], names=["id", "n_shingles", "set", "needed", "keys"])
+            yield pa.record_batch([batch["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(hashes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], names=["id", "n_shingles", "set", "keys"])
 
     return run
 
@@ -191,15 +185,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     lists = Lists(percent)
     content = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("content")
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), content)
-    sketches = stored(rows.mapInArrow(_sketcher(lists, words), "id long, n_shingles long, set long, needed int, keys array<long>"), "sketches")
+    sketches = stored(rows.mapInArrow(_sketcher(lists, words), "id long, n_shingles long, set long, keys array<long>"), "sketches")
 
     together = Window.partitionBy("key").orderBy("set")
-    listed = sketches.select("set", "needed", F.explode("keys").alias("key")).withColumns({
-        "first": F.first(F.struct("set", "needed")).over(together), "before": F.lag("set").over(together)})
-    # Tasks may have listed equal sets again; the first set of a list stands for all before it.
-    shared = listed.where((F.col("set") != F.col("first.set")) & (F.col("set") != F.col("before"))).groupBy("set", "first").agg(F.count("*").alias("lists"), F.min("needed").alias("needed"))
-    close = shared.where(F.col("lists") >= F.least("needed", "first.needed"))
-    families = connected_components(close.select(F.col("set").alias("a"), F.col("first.set").alias("b")))
+    listed = sketches.select("set", F.explode("keys").alias("key")).withColumn("first", F.first("set").over(together))
+    families = connected_components(listed.where("set <> first").select(F.col("set").alias("a"), F.col("first").alias("b")))
 
     sets = sketches.where("set is not null").join(families.withColumnRenamed("id", "set"), "set").groupBy("set", "component").agg(F.min("id").alias("id"), F.max("n_shingles").alias("size"))
     sets = stored(sets, "families")

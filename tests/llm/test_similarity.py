@@ -50,6 +50,15 @@ def test_similar_documents(spark, words, percent):
     assert [rows[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_a_pair_among_looser_versions_is_found(spark):
+    # Made-up texts: two versions that differ in a few words, among a thousand that differ from both in many.
+    for trial in (6, 7):
+        text = sentence(900 + trial, 502, 5000)
+        pair, loose = [text, _edited(text, trial, 8)], [_edited(text, 1000 * trial + i, 40) for i in range(1000)]
+        rows = {r["doc_id"]: r["component_id"] for r in similar_groups(documents(spark, pair + loose), 3, 90).collect()}
+        assert rows[0] == rows[1] == 0
+
+
 def test_one_of_each_group_stays(spark):
     docs = documents(spark, ["a b c d e f", "A b c d e f", None, None, "x"])
     assert sorted(r["doc_id"] for r in drop_similar(docs).collect()) == [0, 2, 3, 4]
