@@ -8,7 +8,9 @@ their sizes.  Small and large sets use that differently:
 * A large set is cut into more parts than there can be differences, by ranges of
   the shingles' hashes, and listed under each part but a few of the smallest, which
   unrelated sets share most often.  Further parts make up for those, so two linked
-  sets agree in at least one listed part.
+  sets agree in at least one listed part.  In short texts that part can be empty in
+  both, which is no sign of likeness; a set is listed under an empty part once for each
+  pair of its smallest shingles, of which two linked sets have one in common.
 
 The boundary is the largest size at which subsets cost less than lists.  Sets
 that share a single list form families.  Within a family, inverted lists of shingles are
@@ -34,6 +36,8 @@ from capsight.llm.storage import stored
 
 #: What one listed subset may cost against one listed part, whose lists are longer and bring more false candidates.
 SUBSET_GAIN = 32
+#: From this size on, two linked sets agree in empty parts only less than once in 100 million times.
+SCATTERED = 100
 BATCH_BYTES = 1 << 20
 BLOCK_SHINGLES = 400_000
 #: Rows of (set, family) that are broadcast at most, about 30 MB; more are joined by a shuffle.
@@ -72,6 +76,13 @@ class Lists:
             self._parts[tag] = spare, np.array([(k << 64) // count for k in range(1, count)], np.uint64)
         return self._parts[tag]
 
+    def _smallest(self, found: np.ndarray) -> np.ndarray:
+        """Sums of the pairs of a set's smallest shingles, so many that any two linked sets have a pair in common."""
+        # The two smallest common shingles come after at most all those that the other set lacks.
+        lacking = len(found) * (100 - self.percent) // 100
+        a, b = np.triu_indices(min(len(found), lacking + 2), 1)
+        return found[a] + found[b]
+
     def keys(self, found: np.ndarray) -> np.ndarray:
         """Keys of a sorted set of hashes."""
         size, keys = len(found), []
@@ -91,6 +102,8 @@ class Lists:
                     part = mixed(np.arange(len(sizes), dtype=np.uint64) + np.uint64((tag + 1) << 32)) + running[edges[1:]] - running[edges[:-1]]
                     listed = np.argsort(sizes, kind="stable")[spare:]
                     keys.append(mixed(part[listed[sizes[listed] > 0]]))
+                    if self.classes[tag] < SCATTERED and len(empty := listed[sizes[listed] == 0]):
+                        keys.append(mixed(mixed(part[empty])[:, None] + self._smallest(found)).ravel())
         return np.concatenate(keys) if keys else found[:0]
 
 

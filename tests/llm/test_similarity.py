@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from capsight.llm.components import connected_components
-from capsight.llm.shingle_join import drop_similar, similar_groups
+from capsight.llm.shingle_join import Lists, drop_similar, similar_groups
 from capsight.llm.vector_dedup import similar_vectors
 from tests.llm.corpus import documents, odd_texts, sentence
 
@@ -59,6 +59,14 @@ def test_a_pair_among_looser_versions_is_found(spark):
         assert rows[0] == rows[1] == 0
 
 
+@pytest.mark.parametrize("percent, size, more", [(80, 12, 3), (80, 15, 3), (80, 40, 10), (90, 27, 3)])
+def test_short_sets_at_the_threshold_share_a_list(percent, size, more):
+    lists, pick = Lists(percent), np.random.default_rng(size)
+    for _ in range(3000):
+        hashes = pick.integers(0, 1 << 64, size + more, np.uint64)
+        assert len(np.intersect1d(lists.keys(np.sort(hashes[:size])), lists.keys(np.sort(hashes))))
+
+
 def test_one_of_each_group_stays(spark):
     docs = documents(spark, ["a b c d e f", "A b c d e f", None, None, "x"])
     assert sorted(r["doc_id"] for r in drop_similar(docs).collect()) == [0, 2, 3, 4]
