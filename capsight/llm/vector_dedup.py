@@ -2,8 +2,9 @@
 
 Identical vectors are merged first, so a vector repeated a billion times is
 compared once.  Each vector lives in the cell of its nearest centre and visits
-the next nearest ones, which catches partners across a border.  Cells are split
-into blocks of bounded size, and every block meets every other of its cell.
+the next nearest ones, which catches partners across a border.  How many it visits
+is measured on the centres at hand, since more cells have more borders.  Those who
+live in a cell are compared with all its visitors, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from capsight.llm.storage import schema_with, stored
 CELL_ROWS = 500
 MAX_CELLS = 4096
 SAMPLE_ROWS = 40_000
-#: Cells that a vector is compared in: its own and the next nearest.
-VISITS = 4
+#: Share of partners right at the threshold that must meet, and how many are tried.
+RECALL = 0.995
+TRIALS = 4000
 BLOCK_ROWS = 1000
+#: Visitors need less room than a square block, as few live in a cell.
+VISITOR_ROWS = 8000
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -46,7 +50,39 @@ def spherical_centres(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.nd
     return centres
 
 
-def _assigner(centres: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def needed_visits(vectors: np.ndarray, centres: np.ndarray, threshold: float) -> int:
+    """Cells that each vector must be compared in for RECALL of its partners to be met.
+
+    Tried on partners of ``vectors`` (unit rows) made in random directions, and on the
+    least similar linked partner that each has among them, found by comparing all.
+    """
+    pick = np.random.default_rng(5)
+    tried = vectors[pick.permutation(len(vectors))[:TRIALS]]
+    aside = pick.normal(size=tried.shape)
+    aside -= (aside * tried).sum(1, keepdims=True) * tried
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    pairs = [(tried, threshold * tried + max(0.0, 1 - threshold**2) ** 0.5 * aside)]
+    for i in range(0, len(tried), 250):
+        near = tried[i : i + 250] @ vectors.T
+        near[near < threshold] = 2
+        least = near.argmin(1)
+        linked = near[np.arange(len(near)), least] < 1 - 1e-9
+        pairs.append((tried[i : i + 250][linked], vectors[least[linked]]))
+    made, found = pairs[0], tuple(np.concatenate(side) for side in zip(*pairs[1:]))
+    needed = 1
+    for a, b in (made, found):
+        ranks = []
+        for i in range(0, len(a), 250):
+            to_a, to_b = a[i : i + 250] @ centres.T, b[i : i + 250] @ centres.T
+            rows = np.arange(len(to_a))
+            # A pair meets if either visits the cell in which the other lives.
+            ranks.append(np.minimum((to_a > to_a[rows, to_b.argmax(1)][:, None]).sum(1), (to_b > to_b[rows, to_a.argmax(1)][:, None]).sum(1)) + 1)
+        if ranks:
+            needed = max(needed, int(np.quantile(np.concatenate(ranks), RECALL, method="higher")))
+    return needed
+
+
+def _assigner(centres: dict[int, np.ndarray], visits: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Adds to each vector the cells it is compared in, its own first; cells of other lengths of vectors differ."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +93,7 @@ def _assigner(centres: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBat
                 rows = [i for i, v in enumerate(vectors) if len(v) == size]
                 for part in (rows[i : i + 2048] for i in range(0, len(rows), 2048)):
                     near = unit_rows(np.array([vectors[i] for i in part])) @ known.T
-                    for i, found in zip(part, np.argsort(-near, axis=1, kind="stable")[:, :VISITS]):
+                    for i, found in zip(part, np.argsort(-near, axis=1, kind="stable")[:, : visits[size]]):
                         cells[i] = [size << 32 | int(c) for c in found]
             yield pa.record_batch([*batch.columns, pa.array(cells, pa.list_(pa.int64()))], names=[*batch.schema.names, "cells"])
 
@@ -66,22 +102,24 @@ def _assigner(centres: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBat
 
 def _comparer(threshold: float) -> Callable[[pa.Table], pa.Table]:
     def run(block: pa.Table) -> pa.Table:
-        cell, first, second = (block[c][0].as_py() for c in ("cell", "_first", "_second"))
-        ids, copies, mark = (np.array(block[c].to_pylist(), np.int64) for c in ("id", "copies", "_block"))
-        cells = np.array([(c + [-1] * VISITS)[:VISITS] for c in block["cells"].to_pylist()])
+        ids, copies, homes = (np.array(block[c].to_pylist(), np.int64) for c in ("id", "copies", "home"))
+        lives, visits = (np.flatnonzero(np.array(block[c].to_pylist(), bool)) for c in ("lives", "visits"))
+        cells = block["cells"].to_pylist()
         rows = unit_rows(np.array(block["vector"].to_pylist()))
-        a, b = np.nonzero(rows @ rows.T >= threshold)
-        # Pairs within one block belong to the meeting of that block with itself.
-        one = ids[a] < ids[b] if first == second else (ids[a] < ids[b]) & (mark[a] != mark[b])
-        a, b = a[one], b[one]
-        # A pair that meets in two cells counts in the cell of its smaller id if the other visits it, else in that of the larger.
-        home_a, home_b = cells[a, 0], cells[b, 0]
-        visited = (cells[b] == home_a[:, None]).any(1)
-        here = np.where(visited, home_a == cell, home_b == cell)
-        a, b = a[here], b[here]
+        known, home = np.unique(homes, return_inverse=True)
+        found = [np.zeros((2, 0), np.int64)]
+        for i in range(0, len(lives), 250):
+            part = lives[i : i + 250]
+            seen = np.array([np.isin(known, cells[k]) for k in part])
+            a, b = np.nonzero(rows[part] @ rows[visits].T >= threshold)
+            b = visits[b]
+            # A pair that meets in two cells counts in the cell of its smaller id if the other visits it, else in that of the larger.
+            here = (ids[part[a]] < ids[b]) | ((ids[part[a]] > ids[b]) & ~seen[a, home[b]])
+            found.append(np.array([part[a[here]], b[here]]))
+        a, b = np.concatenate(found, axis=1)
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        some = np.flatnonzero(links)
         labels = least_labels(len(ids), a, b)
+        some = np.flatnonzero(links)
         return pa.table({"id": pa.array(ids[some]), "links": pa.array(links[some].astype(np.int64)), "to": pa.array(ids[labels[some]])})
 
     return run
@@ -110,18 +148,25 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, vector: str = "e
         by_size.setdefault(len(found), []).append(found)
     cells = min(MAX_CELLS, total // CELL_ROWS + 1)
     centres = {size: spherical_centres(unit_rows(np.array(found)), cells) for size, found in by_size.items()}
+    visits = {size: needed_visits(unit_rows(np.array(found)), centres[size], threshold) for size, found in by_size.items()}
     # A length of vectors that the sample missed has one cell.
     for (size,) in distinct.select(F.size("vector")).distinct().collect():
         centres.setdefault(size, np.full((1, size), size**-0.5))
-
-    placed = stored(distinct.mapInArrow(_assigner(centres), schema_with(distinct, "cells array<long>")), "placed-vectors")
-    spread = placed.withColumn("cell", F.explode("cells"))
-    blocks = spread.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("_blocks"))
-    # At most one row per centre.
-    members = spread.join(F.broadcast(blocks), "cell").withColumn("_block", F.pmod(F.xxhash64("vector"), F.col("_blocks")).cast("int"))
-    members = members.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    members = members.withColumns({"_first": F.least("_block", "_other"), "_second": F.greatest("_block", "_other")})
-    compared = stored(members.groupBy("cell", "_first", "_second").applyInArrow(_comparer(threshold), "id long, links long, to long"), "vector-links")
+        visits.setdefault(size, 1)
+
+    placed = stored(distinct.mapInArrow(_assigner(centres, visits), schema_with(distinct, "cells array<long>")), "placed-vectors")
+    spread = placed.withColumns({"home": F.col("cells")[0], "cell": F.explode("cells")}).withColumn("lives", F.col("home") == F.col("cell"))
+    blocks = spread.groupBy("cell").agg(F.ceil(F.count_if("lives") / BLOCK_ROWS).cast("int").alias("_homes"), F.ceil(F.count("*") / VISITOR_ROWS).cast("int").alias("_guests"))
+    # At most one row per centre; a cell in which nobody lives has nothing to compare.
+    members = spread.join(F.broadcast(blocks.where("_homes > 0")), "cell")
+    members = members.withColumns({"_home": F.pmod(F.xxhash64("vector"), F.col("_homes")).cast("int"), "_guest": F.pmod(F.xxhash64("vector", F.lit(1)), F.col("_guests")).cast("int")})
+    # Each block of those who live in a cell meets each block of its visitors, which they are as well.
+    meets_homes = F.transform(F.sequence(F.lit(0), F.col("_homes") - 1), lambda x: F.struct(x.alias("first"), F.col("_guest").alias("second")))
+    meets_guests = F.transform(F.sequence(F.lit(0), F.col("_guests") - 1), lambda x: F.struct(F.col("_home").alias("first"), x.alias("second")))
+    members = members.withColumn("_meeting", F.explode(F.when(F.col("lives"), F.array_union(meets_homes, meets_guests)).otherwise(meets_homes)))
+    members = members.select("cell", "_meeting", "id", "copies", "home", "vector", F.when(F.col("lives"), F.col("cells")).alias("cells"),
+                             (F.col("lives") & (F.col("_meeting.first") == F.col("_home"))).alias("lives"), (F.col("_meeting.second") == F.col("_guest")).alias("visits"))
+    compared = stored(members.groupBy("cell", "_meeting").applyInArrow(_comparer(threshold), "id long, links long, to long"), "vector-links")
 
     groups = connected_components(compared.select(F.col("id").alias("a"), F.col("to").alias("b")))
     smallest = groups.groupBy("component").agg(F.min("id").alias("smallest"))

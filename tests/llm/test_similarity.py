@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from capsight.llm.components import connected_components
@@ -100,3 +101,15 @@ def test_similar_vectors(spark):
     for i in range(len(vectors), len(got)):
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True)
     assert similar_vectors(rows.where("false")).collect() == []
+
+
+def test_partners_meet_among_many_cells(spark):
+    pick = np.random.default_rng(8)
+    first = pick.normal(size=(10_000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = pick.normal(size=first.shape)
+    aside -= (aside * first).sum(1, keepdims=True) * first
+    second = 0.901 * first + (1 - 0.901**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(20_000), "embedding": list(np.concatenate([first, second]))}))
+    found = similar_vectors(rows).where("vec_id >= 10000 and component_id = vec_id - 10000 and n_links = 1").count()
+    assert found >= 0.99 * 10_000
