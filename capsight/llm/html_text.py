@@ -3,14 +3,16 @@
 Markup is stripped to one line per block element.  Lines of menus, adverts,
 forms and the like count as empty.  Text lengths are summed over a sliding
 window of lines; the text surges where a sum rises from zero and dives where it
-falls back, and the stretch with most text is the article.
+falls back, and the stretch with most text is the article.  Rejected lines between
+blocks of one container don't end a stretch.  Marked article elements are taken whole.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,27 +27,57 @@ BLOCKS = frozenset("address article aside blockquote body dd details dialog div
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose text is never part of an article.
 ASIDE = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script search select style svg template textarea title".split())
-# Words in a class, id or role that mark such text.
+# Elements whose paragraphs belong together.
+CONTAINERS = frozenset("article body div main section td".split())
+# Names in a class, id or role that mark such text.
 MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice pagination popup promo promoted related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 _WORDS = re.compile(r"[a-z]+")
 
 
+class _Open(NamedTuple):
+    """An open element: whether its text is no article's, for its own sake or only by a wrapper's name, and where it lies."""
+
+    tag: str = ""
+    aside: bool = False
+    named: bool = False
+    main: bool = False
+    place: Hashable = 0
+    own: Hashable = 0
+
+
+class _Line(NamedTuple):
+    """A line of a page; ``named`` lines lie in a wrapper whose name speaks against them."""
+
+    text: str
+    kept: bool
+    main: bool
+    named: bool
+    place: Hashable
+
+
+def _marked(attrs: list[tuple[str, str | None]]) -> bool:
+    names = (_WORDS.findall(name) for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split())
+    return any(not MARKS.isdisjoint(words) for words in names)
+
+
 class _Lines(HTMLParser):
-    """Lines of a page as (text, kept), with empty lines around each article."""
+    """Lines of a page in order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.lines: list[_Line] = []
+        self.open: list[_Open] = []
         self.text: list[str] = []
         self.linked = 0
+        self.places = 0
 
     def _break(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            _, aside, main = self.open[-1] if self.open else ("", False, False)
+            at = self.open[-1] if self.open else _Open()
             # A line that is a link as a whole, outside an article, is a menu entry.
-            self.lines.append((line, not aside and (main or self.linked < 0.8 * len(line)), main))
+            kept = not at.aside and (at.main or (not at.named and self.linked < 0.8 * len(line)))
+            self.lines.append(_Line(line, kept, at.main, at.named, at.own))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -55,33 +87,36 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, aside, main = self.open[-1] if self.open else ("", False, False)
-        named = {word for key, value in attrs if key in ("class", "id", "role") and value for word in _WORDS.findall(value.lower())}
-        hidden = any(key == "hidden" or (key == "aria-hidden" and value == "true") for key, value in attrs)
-        aside = aside or tag in ASIDE or hidden or (tag == "header" and not main) or (tag not in ("html", "body") and not MARKS.isdisjoint(named))
-        main = main or (not aside and (tag in ("article", "main") or "main" in named & {"main"} and ("role", "main") in attrs))
-        if tag in ("p", "li", "dd", "dt", "tr", "td", "th", "option") and self.open and self.open[-1][0] == tag:
+        if tag in ("p", "li", "dd", "dt", "tr", "td", "th", "option") and self.open and self.open[-1].tag == tag:
             self.open.pop()
-            _, above, _ = self.open[-1] if self.open else ("", False, False)
-            aside = above or tag in ASIDE or hidden or not MARKS.isdisjoint(named)
-        self.open.append((tag, aside, main))
+        above = self.open[-1] if self.open else _Open()
+        hidden = any(key == "hidden" or (key == "aria-hidden" and value == "true") for key, value in attrs)
+        marked = tag not in ("html", "body") and _marked(attrs)
+        aside = above.aside or tag in ASIDE or hidden or (tag == "header" and not above.main)
+        starts = not aside and not marked and not above.named and (tag in ("article", "main") or ("role", "main") in attrs)
+        place, own = above.place, above.own if tag not in BLOCKS else above.place
+        if tag in CONTAINERS:
+            self.places += 1
+            # Text right in a container is a paragraph among others of the same class.
+            place, own = self.places, (above.place, tag, dict(attrs).get("class"))
+        self.open.append(_Open(tag, aside, above.named or marked, starts or (above.main and not marked), place, own))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._break()
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] in ("script", "style"):
+        if self.open and self.open[-1].tag in ("script", "style"):
             return
         self.text.append(data)
-        if any(tag == "a" for tag, _, _ in self.open[-3:]):
+        if any(at.tag == "a" for at in self.open[-3:]):
             self.linked += len(data.strip())
 
-    def finished(self) -> list[tuple[str, bool, bool]]:
+    def finished(self) -> list[_Line]:
         self.close()
         self._break()
         return self.lines
@@ -92,20 +127,31 @@ def main_text(html: str) -> str:
     parser = _Lines()
     parser.feed(html)
     lines = parser.finished()
-    if any(kept and main for _, kept, main in lines):
-        # Within a marked article, what isn't its text leaves no gap; outside it, nothing counts.
-        lines = [(text, kept and main, main) for text, kept, main in lines if kept or not main]
-    lengths = [len(text) if kept else 0 for text, kept, _ in lines]
+    articles = [line for line in lines if line.kept and line.main]
+    if clear := [line.text for line in articles if not line.named]:
+        return "\n".join(clear)
+    others = [line for line in lines if line.kept and not line.main]
+    # Articles in a marked wrapper can be readers' comments below a text without an article element.
+    if articles and sum(len(line.text) for line in articles) >= sum(len(line.text) for line in others):
+        return "\n".join(line.text for line in articles)
+
+    last = {line.place: i for i, line in enumerate(lines) if line.kept and not line.main}
+    stretch, reach = [], -1
+    for i, line in enumerate(lines):
+        if line.kept and not line.main:
+            reach = max(reach, last[line.place])
+            stretch.append(line.text)
+        elif i > reach:
+            stretch.append("")
     best, best_size, start, size = (0, 0), 0, 0, 0
-    for i in range(len(lengths) + 1):
-        window = sum(lengths[i : i + WINDOW])
-        if i < len(lengths) and window:
-            size += lengths[i]
+    for i in range(len(stretch) + 1):
+        if i < len(stretch) and any(stretch[i : i + WINDOW]):
+            size += len(stretch[i])
         else:
             if size > best_size:
                 best, best_size = (start, i), size
             start, size = i + 1, 0
-    return "\n".join(text for text, kept, _ in lines[slice(*best)] if kept)
+    return "\n".join(text for text in stretch[slice(*best)] if text)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
