@@ -29,7 +29,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ASIDE = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script search select style svg template textarea title".split())
 # Elements whose paragraphs belong together.
 CONTAINERS = frozenset("article body div main section td".split())
-# Names in a class, id or role that mark such text.
+# Names in a class, id or role that mark such text, alone or joined with each other.
 MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice pagination popup promo promoted related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 _WORDS = re.compile(r"[a-z]+")
 
@@ -57,7 +57,7 @@ class _Line(NamedTuple):
 
 def _marked(attrs: list[tuple[str, str | None]]) -> bool:
     names = (_WORDS.findall(name) for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split())
-    return any(not MARKS.isdisjoint(words) for words in names)
+    return any(words and MARKS.issuperset(words) for words in names)
 
 
 class _Lines(HTMLParser):
@@ -93,7 +93,7 @@ class _Lines(HTMLParser):
         hidden = any(key == "hidden" or (key == "aria-hidden" and value == "true") for key, value in attrs)
         marked = tag not in ("html", "body") and _marked(attrs)
         aside = above.aside or tag in ASIDE or hidden or (tag == "header" and not above.main)
-        starts = not aside and not marked and not above.named and (tag in ("article", "main") or ("role", "main") in attrs)
+        starts = not aside and not marked and (tag in ("article", "main") or ("role", "main") in attrs)
         place, own = above.place, above.own if tag not in BLOCKS else above.place
         if tag in CONTAINERS:
             self.places += 1

@@ -16,6 +16,8 @@ FRAME = "<html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><
     ("<div><h2>Title</h2><p>No article element here.</p><p>But text.</p></div><div class='sidebar'>links</div>", "Title\nNo article element here.\nBut text."),
     ("<div><p>first part</p><ul class='related'><li>a<li>b<li>c<li>d</ul><p>the second part</p></div>", "first part\nthe second part"),
     ("<article><p>one</p></article><form><p>a<p>b<p>c<p>d</form><article><p>and two</p></article>", "one\nand two"),
+    ("<div class='content has-sidebar comments-open'><p>whole text</p></div>", "whole text"),
+    ("<div class='sidebar'><p>links</p><article><p>whole text</p></article></div>", "whole text"),
     ("<div><p>a text without an article element</p></div><div id='comments'><article class='comment-body'><p>nice</p></article></div>", "a text without an article element"),
     ("", ""),
 ])
