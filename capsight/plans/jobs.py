@@ -218,6 +218,11 @@ def server_settings_listing(spark: SparkSession, root: str) -> DataFrame:
     return cat.server_settings(read_table(spark, root, "server_settings"))
 
 
+def build_options(spark: SparkSession, root: str) -> DataFrame:
+    config(spark)
+    return cat.build_options(read_table(spark, root, "build_options"))
+
+
 def storage_volumes(spark: SparkSession, root: str) -> DataFrame:
     cfg = config(spark)
     return cat.storage_volumes(read_table(spark, root, "disk_space"), read_table(spark, root, "cluster_hosts"),

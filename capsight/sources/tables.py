@@ -80,6 +80,7 @@ DISK_SPACE = _schema(
     ("keep_free_space", L), ("type", S),
 )
 
+BUILD_OPTIONS = _schema(("node_host", S), ("name", S), ("value", S))
 SERVER_SETTINGS = _schema(
     ("node_host", S), ("name", S), ("value", S), ("changed", I), ("description", S), ("type", S),
 )
@@ -97,6 +98,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "cluster_hosts": CLUSTER_HOSTS,
     "disk_space": DISK_SPACE,
     "server_settings": SERVER_SETTINGS,
+    "build_options": BUILD_OPTIONS,
 }
 
 

@@ -1,6 +1,7 @@
 """Catalog and storage operators against hand-worked cases."""
 
 from capsight.operators import catalog as cat
+from capsight.plans import jobs
 
 
 def test_ttl_cases(spark):
@@ -49,3 +50,11 @@ def test_views_one_line(spark):
                                    "node_host string, database string, name string, engine string, create_table_query string")
     r = cat.view_definitions(tables).collect()[0]
     assert r["create_table_query_one_line"] == "CREATE VIEW v AS  SELECT 1 "
+
+
+def test_build_options_of_all_hosts(spark, tmp_path):
+    rows = [("h1", "VERSION", "24.3.1"), ("h2", "VERSION", "24.3.1"), ("h3", "VERSION", "24.3.2"), ("h1", "FLAGS", ' -O2 "a", b '), ("h2", "EMPTY", "")]
+    spark.createDataFrame(rows, "node_host string, name string, value string").write.parquet(str(tmp_path / "build_options.parquet"))
+    got = jobs.build_options(spark, str(tmp_path))
+    assert got.columns == ["name", "value"]
+    assert sorted(map(tuple, got.collect())) == sorted({row[1:] for row in rows})
