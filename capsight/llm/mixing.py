@@ -7,7 +7,9 @@ smallest keys are taken until their running sum reaches the budget.
 
 The running sum has two levels.  Sums per (source, key range) are added up
 first; only the one range per source in which the budget ends is ordered row by
-row.  A source with a third of all rows is thus never sorted in one task.
+row.  Ranges are even in the key's logarithm, so that none holds more than a
+thousandth of the documents of any one weight.  A source with a third of all rows is
+thus never sorted in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from capsight.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANGES = 4096
+#: Key ranges per doubling of the key.
+RANGES = 512
 
 
 def word_count(text: str | Column) -> Column:
@@ -33,6 +36,11 @@ def plain_text_share(text: str | Column) -> Column:
     return F.greatest(F.coalesce(plain * plain, F.lit(0.0)), F.lit(0.1))
 
 
+def key_range(key: Column) -> Column:
+    """Number of a sampling key's range, in the order of the keys."""
+    return F.floor(F.log2(key + 1e-300) * RANGES).cast("int")
+
+
 def source_targets(sizes: DataFrame, budget_ratio: float, max_epochs: float) -> DataFrame:
     """Word target of each source from (source, source_size, weight), one row per source.
 
@@ -72,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget_
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 11) + 0.5) / float(1 << 53)
     key = -F.log(uniform) / (plain_text_share(text) if quality is None else quality)
     keyed = docs.withColumns({"size": word_count(text), "_key": key})
-    keyed = keyed.withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * RANGES).cast("int"))
+    keyed = keyed.withColumn("_range", key_range(F.col("_key")))
     rows = stored(keyed.select(F.col(source).alias("source"), "size", "_key", "_range"), "mix-keys")
 
     ranges = stored(rows.groupBy("source", "_range").agg(F.sum("size").alias("_words")), "mix-ranges")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from capsight.llm.exact_dedup import drop_exact_copies, mark_exact_copies
-from capsight.llm.mixing import mix_sources, mixed_rows
+from capsight.llm.mixing import key_range, mix_sources, mixed_rows
 from capsight.llm.packing import pack_documents, windows_of
 from capsight.llm.sharding import shard_by_bytes
 from tests.llm.corpus import documents, odd_texts, sentence
@@ -111,3 +111,9 @@ def test_mix_meets_its_targets(spark):
     assert mixed_rows(docs).count() == sum(r["times"] for r in rows)
     assert mix_sources(docs.where("false")).collect() == []
     assert {r["times"] for r in mix_sources(docs.where(F.col("doc_id") < 3)).collect()} == {0}
+
+
+def test_no_key_range_holds_many_documents_of_low_quality(spark):
+    for weight in (1.0, 0.1, 0.001):
+        keys = spark.range(100_000).select(key_range(-F.log((F.col("id") + 0.5) / 100_000) / weight).alias("range"))
+        assert keys.groupBy("range").count().agg(F.max("count")).first()[0] <= 100
