@@ -18,6 +18,8 @@ from capsight.llm.language_id import fit_languages, predict_languages
 from capsight.llm.lm_score import score_texts
 from capsight.llm.mixing import mix_sources
 from capsight.llm.packing import pack_documents
+from capsight.llm.periodic_runs import find_runs
+from capsight.llm.pieces import encode_pieces
 from capsight.llm.quality import fit_quality, score_quality
 from capsight.llm.sharding import shard_by_bytes
 from capsight.llm.shingle_join import similar_groups
@@ -90,3 +92,22 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document the row that stays of its group of identical texts."""
     marked = mark_exact_copies(_table(spark, root, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("text_sha256")).alias("text_sha256"))
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece ids of every document and what they decode to, as digests."""
+    encoded = encode_pieces(_table(spark, root, "documents"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_runs(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated phrases: how many, the one repeated most often, and digests of all and of the collapsed text."""
+    found = find_runs(docs, least=24, repeats=3)
+    # Exponents are compared as fractions; runs come by start and period, so the first of equal ones wins.
+    most = F.aggregate("runs", F.element_at("runs", 1), lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = found.withColumn("most", F.when(F.size("runs") > 0, most))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
