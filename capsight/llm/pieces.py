@@ -4,32 +4,28 @@ A chunk is a run of white-space markers with the characters up to the next one.
 piece of a suitable vocabulary holds a marker after another character, so every chunk
 is segmented alike wherever it stands, and segmenting each distinct chunk once is enough.
 
-Blocks of documents are written as chunk numbers with a list of the chunks they number.
-The lists of all blocks make the table of distinct chunks, which is segmented in
-parallel and joined back to the blocks; there each number becomes its chunk's ids.
+Every task keeps a table of the distinct chunks it has met.  A chunk is segmented when it
+enters the table; from then on its ids are joined back by position wherever it stands.  A
+table that has outgrown its limit is begun anew with the next document, so memory stays bounded however many
+words a corpus has, and no text crosses the network.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from capsight.llm.storage import stored
 
 MARK = "▁"
 CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
-#: Characters of text in a block; one longer document makes a block of its own.
-BLOCK_CHARS = 4 << 20
+#: About what a task's table may take, and the characters of text after which rows are sent on.
+TABLE_BYTES = 96 << 20
+BATCH_CHARS = 1 << 20
 
-_BLOCKS = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("codes", pa.binary()), ("chunks", pa.list_(pa.string()))])
 _RESULT = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 
@@ -58,71 +54,51 @@ def check_chunks_are_independent(model: bytes) -> None:
         raise ValueError("this model changes white space or doesn't mark the start of a text")
 
 
-def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents, their texts as numbers of the block's own chunks."""
-    block = TaskContext.get().partitionId() << 32
-    numbers: defaultdict[str, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    doc_ids: list[int | None] = []
-    codes: list[np.ndarray] = []
-    held = 0
-
-    def flushed() -> pa.RecordBatch:
-        row = {"block": block, "doc_ids": list(doc_ids), "counts": [len(c) for c in codes], "codes": np.concatenate(codes).tobytes(), "chunks": list(numbers)}
-        return pa.RecordBatch.from_pylist([row], schema=_BLOCKS)
-
-    for batch in batches:
-        for key, text in zip(batch[0], batch[1]):
-            text = text.as_py() or ""
-            doc_ids.append(key.as_py())
-            codes.append(np.array([numbers[chunk] for chunk in chunks_of(text)], "<i4"))
-            held += len(text) + 50
-            if held >= BLOCK_CHARS:
-                yield flushed()
-                block, held = block + 1, 0
-                for filled in (numbers, doc_ids, codes):
-                    filled.clear()
-    if doc_ids:
-        yield flushed()
-
-
-def _segmented(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Ids and decoded text of each chunk."""
+class ChunkTable:
+    """Ids and decoded text of the chunks met so far."""
+
+    def __init__(self, model: bytes, limit: int) -> None:
+        self.pieces, self.limit, self.held = processor(model), limit, 0
+        self.lone = [self.pieces.piece_to_id(MARK)]
+        self.known: dict[str, tuple[list[int], str]] = {}
+
+    def _learn(self, chunks: list[str]) -> None:
+        self.held += sum(10 * len(chunk) + 300 for chunk in chunks)
+        # The library puts a marker before whatever it encodes, except before nothing.
+        ids = [found or self.lone for found in self.pieces.encode([chunk[1:] for chunk in chunks], num_threads=1)]
+        self.known.update(zip(chunks, zip(ids, self.pieces.decode(ids))))
+
+    def encode(self, text: str) -> tuple[list[int], str]:
+        """Ids of a text and what they decode to."""
+        if self.held > self.limit:
+            self.known, self.held = {}, 0
+        chunks = chunks_of(text)
+        if new := [chunk for chunk in dict.fromkeys(chunks) if chunk not in self.known]:
+            self._learn(new)
+        found = [self.known[chunk] for chunk in chunks]
+        return list(chain.from_iterable(ids for ids, _ in found)), " ".join([decoded for _, decoded in found])
+
 
+def _encoder(model: bytes, limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = processor(model)
-        lone = [pieces.piece_to_id(MARK)]
+        table = ChunkTable(model, limit)
+        rows: list[tuple] = []
+        held = 0
         for batch in batches:
-            chunks = batch["chunk"].to_pylist()
-            # The library puts a marker before whatever it encodes, except before nothing.
-            ids = [pieces.encode(chunk[1:]) or lone for chunk in chunks]
-            yield pa.record_batch([batch["chunk"], pa.array(ids, pa.list_(pa.int32())), pa.array(pieces.decode(ids), pa.string())], names=["chunk", "ids", "decoded"])
+            for key, text in zip(batch[0], batch[1]):
+                text = text.as_py() or ""
+                rows.append((key.as_py(), *table.encode(text)))
+                held += len(text)
+                if held >= BATCH_CHARS:
+                    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _RESULT)], schema=_RESULT)
+                    rows, held = [], 0
+        if rows:
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _RESULT)], schema=_RESULT)
 
     return run
 
 
-def _restored(blocks: pa.Table, table: pa.Table) -> pa.Table:
-    """The documents of one block, with the ids and texts of its chunks in place of their numbers."""
-    table = table.sort_by("number")
-    ids = table["ids"].combine_chunks()
-    flat, starts = ids.flatten().to_numpy(), np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
-    texts = table["decoded"].to_pylist()
-    found: list[pa.Array] = []
-    decoded: list[str] = []
-    [block] = blocks.to_pylist()
-    codes, end = np.frombuffer(block["codes"], "<i4"), 0
-    for count in block["counts"]:
-        own = codes[end : end + count]
-        end += count
-        lengths = starts[own + 1] - starts[own]
-        spots = np.arange(lengths.sum()) + np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths)
-        found.append(flat[spots])
-        decoded.append(" ".join([texts[i] for i in own.tolist()]))
-    offsets = np.append(0, np.cumsum([len(f) for f in found])).astype("i4")
-    return pa.table([pa.array(block["doc_ids"], pa.int64()), pa.ListArray.from_arrays(offsets, np.concatenate(found).astype("i4")), pa.array(decoded, pa.string())], schema=_RESULT)
-
-
-def encode_pieces(docs: DataFrame, model: str | None = None, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str | None = None, text: str = "text", doc_id: str = "doc_id", table_bytes: int = TABLE_BYTES) -> DataFrame:
     """(doc_id, ids, decoded) per row of ``docs``: its SentencePiece ids and the text they decode to.
 
     Ids are those that the library gives for the whole text, without begin or end ids.
@@ -135,8 +111,4 @@ def encode_pieces(docs: DataFrame, model: str | None = None, text: str = "text",
         content = file.read()
     check_chunks_are_independent(content)
     rows = docs.select(docs[doc_id].cast("long"), docs[text])
-    blocks = stored(rows.mapInArrow(_coded, "block long, doc_ids array<long>, counts array<long>, codes binary, chunks array<string>"), "chunk-blocks")
-    numbered = blocks.select("block", F.posexplode_outer("chunks").alias("number", "chunk"))
-    table = numbered.where("chunk is not null").select("chunk").distinct().mapInArrow(_segmented(content), "chunk string, ids array<int>, decoded string")
-    joined = numbered.join(table, "chunk").select(F.col("block").alias("of"), "number", "ids", "decoded")
-    return blocks.drop("chunks").groupBy("block").cogroup(joined.groupBy("of")).applyInArrow(_restored, "doc_id long, ids array<int>, decoded string")
+    return rows.mapInArrow(_encoder(content, table_bytes), "doc_id long, ids array<int>, decoded string")

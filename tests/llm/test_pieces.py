@@ -18,11 +18,11 @@ def library():
         return pieces.processor(file.read())
 
 
-def test_ids_and_texts_are_those_of_the_library(spark, library, monkeypatch):
-    monkeypatch.setattr(pieces, "BLOCK_CHARS", 5000)
+@pytest.mark.parametrize("table_bytes", [pieces.TABLE_BYTES, 3000])
+def test_ids_and_texts_are_those_of_the_library(spark, library, table_bytes):
     pick = random.Random(1)
     texts = odd_texts() + ["".join(pick.choice(FRAGMENTS) for _ in range(pick.randrange(12))) for _ in range(1500)]
-    rows = pieces.encode_pieces(documents(spark, texts, ids="clash", chunk="clash", block="clash")).collect()
+    rows = pieces.encode_pieces(documents(spark, texts, ids="clash", chunk="clash", decoded="clash"), table_bytes=table_bytes).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
     for r in rows:
         ids = library.encode(texts[r["doc_id"]] or "")
