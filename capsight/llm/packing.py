@@ -9,9 +9,10 @@ fullest exceeds its capacity.
 
 from __future__ import annotations
 
-import base64
 import heapq
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 
 #: Splits text into the stretches that are merged into tokens on their own; part of the vocabulary's definition.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that splitting it by this pattern could overflow the stack.
+LONG_SPACE = r"\s{5000}"
 END = 0
 #: Tails are cut to at most this part of a window; smaller parts balance better.
 PART = 2
@@ -31,17 +34,41 @@ _FIELDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", p
 
 
 def default_vocabulary() -> str:
-    """Byte-level BPE ranks in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
-    """Text to token ids, from a rank file's content; special-token strings are ordinary text."""
+def _merge_ranks(tokenizer: dict) -> dict[bytes, int]:
+    """The id of each token's bytes, special tokens aside.
+
+    Tokens are written with a character for each byte: printable Latin-1 characters stand for
+    themselves, the other bytes for the characters from U+0100 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    special = {token["content"] for token in tokenizer["added_tokens"]}
+    return {bytes(map(byte_of.__getitem__, token)): i for token, i in tokenizer["model"]["vocab"].items() if token not in special}
+
+
+def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """Text to token ids, from a tokenizer file's content.
+
+    Texts with a special token's string or very long white space go through the tokenizer
+    itself; for all others a faster library gives the same ids.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
+
+    parsed = json.loads(vocabulary)
+    whole = Tokenizer.from_str(vocabulary)
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=_merge_ranks(parsed), special_tokens={})
+    unusual = re.compile("|".join([LONG_SPACE, *(re.escape(token["content"]) for token in parsed["added_tokens"])]))
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(whole.encode(text, add_special_tokens=False).ids if unusual.search(text) else fast.encode_ordinary(text), np.uint32)
 
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-    coding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
-    return lambda text: np.array(coding.encode_ordinary(text), np.uint32)
+    return encode
 
 
 def differencing(sizes: list[int], windows: int) -> list[tuple[int, list[int]]]:
@@ -84,9 +111,9 @@ def windows_of(sizes: list[int], capacity: int) -> list[list[int]]:
         count += 1
 
 
-def _packer(ranks: bytes, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packer(vocabulary: str, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks)
+        encode = encoder(vocabulary)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
         tails: list[tuple] = []
@@ -136,8 +163,8 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, vocabulary: str | None
     (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset.  Every
     document ends with token 0; a null or empty text is that token alone.  An
     empty table gives an empty result, and other columns of ``docs`` are ignored.
-    ``vocabulary`` is a file of byte-level BPE ranks, read on the driver.
+    ``vocabulary`` is the JSON file of a byte-level BPE tokenizer, read on the driver.
     """
-    with open(vocabulary or default_vocabulary(), "rb") as file:
-        ranks = file.read()
-    return docs.select(docs[doc_id].cast("long"), docs[text]).mapInArrow(_packer(ranks, capacity), _SCHEMA)
+    with open(vocabulary or default_vocabulary(), encoding="utf-8") as file:
+        content = file.read()
+    return docs.select(docs[doc_id].cast("long"), docs[text]).mapInArrow(_packer(content, capacity), _SCHEMA)

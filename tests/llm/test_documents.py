@@ -51,7 +51,8 @@ def test_packed_pieces_restore_every_document(spark):
     from tokenizers import Tokenizer
 
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = odd_texts() + [sentence(i, 50 + i) for i in range(100)]
+    unusual = [" " * 1_000_000, "\n" * 1_000_000 + "end", "a<|endoftext|>b", "x" * 100_000]
+    texts = odd_texts() + unusual + [sentence(i, 50 + i) for i in range(100)]
     rows = pack_documents(documents(spark, texts, start="clash", ids="clash"), capacity=256).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
