@@ -12,8 +12,9 @@ their sizes.  Small and large sets use that differently:
   both, which is no sign of likeness; a set is listed under an empty part once for each
   pair of its smallest shingles, of which two linked sets have one in common.
 
-The boundary is the largest size at which subsets cost less than lists.  Sets
-that share a single list form families.  Within a family, inverted lists of shingles are
+The boundary is the largest size at which subsets cost less than lists.  Within a
+list, sets whose sizes and signatures rule out a link aren't joined, so passages that
+many texts share don't chain them together.  Sets joined in some list form families.  Within a family, inverted lists of shingles are
 scanned to count all overlaps exactly; large families are split into blocks that
 are compared two by two, so no pair is ever written out.
 """
@@ -38,6 +39,8 @@ from capsight.llm.storage import stored
 SUBSET_GAIN = 32
 #: From this size on, two linked sets agree in empty parts only less than once in 100 million times.
 SCATTERED = 100
+#: One byte of each of so many min-hashes estimates how alike two sets are.
+SIGNATURE = 64
 BATCH_BYTES = 1 << 20
 BLOCK_SHINGLES = 400_000
 #: Rows of (set, family) that are broadcast at most, about 30 MB; more are joined by a shuffle.
@@ -115,6 +118,28 @@ def _set_hash(found: np.ndarray) -> int | None:
         return int(mixed(found + np.uint64(1)).sum().astype(np.int64))
 
 
+_FACTORS = np.random.default_rng(5).integers(0, 1 << 63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def signature(found: np.ndarray) -> bytes:
+    """A byte of the smallest hash of a set under each of SIGNATURE orders; equal in about the share of shingles that two sets have in common."""
+    least = np.full(SIGNATURE, np.iinfo(np.uint64).max, np.uint64)
+    for start in range(0, len(found), BATCH_BYTES >> 8):
+        part = found[start : start + (BATCH_BYTES >> 8)]
+        np.minimum(least, (part * _FACTORS[:, None]).min(axis=1), out=least)
+    return mixed(least).astype(np.uint8).tobytes()
+
+
+def least_agreement(percent: int) -> int:
+    """Equal bytes of two signatures that linked sets reach, but for one pair in a billion."""
+    share, missed = percent / 100, 0.0
+    for equal in range(SIGNATURE):
+        missed += comb(SIGNATURE, equal) * share**equal * (1 - share) ** (SIGNATURE - equal)
+        if missed > 1e-9:
+            return equal
+    return SIGNATURE
+
+
 def _in_chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about BATCH_BYTES of ``column``."""
     for batch in batches:
@@ -135,11 +160,68 @@ def _sketcher(lists: Lists, words: int) -> Callable[[Iterator[pa.RecordBatch]],
             sets = shingle_sets(batch["content"].to_pylist(), words)
             hashes = [_set_hash(found) for found in sets]
             keys: list[np.ndarray | None] = []
+            signatures: list[bytes | None] = []
             for value, found in zip(hashes, sets):
                 # Equal sets have equal keys; one of them lists the keys for all in this task.
-                keys.append(None if value is None or value in seen else lists.keys(found).view(np.int64))
+                new = value is not None and value not in seen
+                keys.append(lists.keys(found).view(np.int64) if new else None)
+                signatures.append(signature(found) if new else None)
                 seen.add(value)
-            yield pa.record_batch([batch["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(hashes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], names=["id", "n_shingles", "set", "keys"])
+            columns = [batch["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(hashes, pa.int64()), pa.array(signatures, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, names=["id", "n_shingles", "set", "signature", "keys"])
+
+    return run
+
+
+def likely_links(sizes: np.ndarray, signatures: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that join all sets of a list, sorted by size, which could be linked directly or over others."""
+    least, labels = least_agreement(percent), np.arange(len(sizes))
+    ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
+    left, right = [], []
+    for i in range(len(sizes) - 1):
+        others = i + 1 + np.flatnonzero(labels[i + 1 : ends[i]] != labels[i])
+        others = others[np.count_nonzero(signatures[others] == signatures[i], axis=1) >= least]
+        if len(others):
+            left.append(np.full(len(others), i))
+            right.append(others)
+            labels[np.isin(labels, labels[others])] = labels[i]
+            if (labels == labels[0]).all():
+                break
+    return (np.concatenate(left), np.concatenate(right)) if left else (labels[:0], labels[:0])
+
+
+def _joined_in_lists(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of sets that may be linked, from lists that come one after the other."""
+
+    def links(table: pa.Table) -> pa.RecordBatch:
+        keys, sets, sizes = (table[name].to_numpy() for name in ("key", "set", "n_shingles"))
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+        starts = np.append(np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)), len(keys))
+        pairs = starts[:-1][np.diff(starts) == 2]
+        alike = np.count_nonzero(signatures[pairs] == signatures[pairs + 1], axis=1) >= least_agreement(percent)
+        pairs = pairs[alike & (sizes[pairs + 1] * percent <= sizes[pairs] * 100)]
+        a, b = [sets[pairs]], [sets[pairs + 1]]
+        for start, end in zip(starts[:-1], starts[1:]):
+            if end - start > 2:
+                left, right = likely_links(sizes[start:end], signatures[start:end], percent)
+                a.append(sets[start + left])
+                b.append(sets[start + right])
+        return pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last list of a batch may go on in the next.
+            keys = batch["key"].to_numpy()
+            ended = int(np.searchsorted(keys, keys[-1]))
+            if ended or (held and held[-1]["key"][-1].as_py() != keys[0]):
+                yield links(pa.Table.from_batches([*held, batch.slice(0, ended)]))
+                held = []
+            held.append(batch.slice(ended))
+        if held:
+            yield links(pa.Table.from_batches(held))
 
     return run
 
@@ -198,11 +280,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     lists = Lists(percent)
     content = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("content")
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), content)
-    sketches = stored(rows.mapInArrow(_sketcher(lists, words), "id long, n_shingles long, set long, keys array<long>"), "sketches")
+    sketches = stored(rows.mapInArrow(_sketcher(lists, words), "id long, n_shingles long, set long, signature binary, keys array<long>"), "sketches")
 
     together = Window.partitionBy("key").orderBy("set")
     listed = sketches.select("set", F.explode("keys").alias("key")).withColumn("first", F.first("set").over(together))
-    families = connected_components(listed.where("set <> first").select(F.col("set").alias("a"), F.col("first").alias("b")))
+    listed = stored(listed.where("set <> first"), "shared-lists")
+    members = listed.select("key", "set").unionByName(listed.select("key", F.col("first").alias("set"))).distinct()
+    signed = sketches.where("signature is not null").select("set", "n_shingles", "signature").dropDuplicates(["set"])
+    lists_in_order = members.join(signed, "set").repartition("key").sortWithinPartitions("key", "n_shingles").select("key", "set", "n_shingles", "signature")
+    families = connected_components(lists_in_order.mapInArrow(_joined_in_lists(percent), "a long, b long"))
 
     sets = sketches.where("set is not null").join(families.withColumnRenamed("id", "set"), "set").groupBy("set", "component").agg(F.min("id").alias("id"), F.max("n_shingles").alias("size"))
     sets = stored(sets, "families")
