@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 #: Splits text into the stretches that are merged into tokens on their own; part of the vocabulary's definition.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space so long that splitting it by this pattern could overflow the stack.
-LONG_SPACE = r"\s{5000}"
+LONG_SPACE, LONG = re.compile(r"\s{5000}"), 5000
 END = 0
 #: Tails are cut to at most this part of a window; smaller parts balance better.
 PART = 2
@@ -63,10 +63,11 @@ def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
     parsed = json.loads(vocabulary)
     whole = Tokenizer.from_str(vocabulary)
     fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=_merge_ranks(parsed), special_tokens={})
-    unusual = re.compile("|".join([LONG_SPACE, *(re.escape(token["content"]) for token in parsed["added_tokens"])]))
+    special = [token["content"] for token in parsed["added_tokens"]]
 
     def encode(text: str) -> np.ndarray:
-        return np.array(whole.encode(text, add_special_tokens=False).ids if unusual.search(text) else fast.encode_ordinary(text), np.uint32)
+        unusual = any(token in text for token in special) or (len(text) >= LONG and LONG_SPACE.search(text))
+        return np.array(whole.encode(text, add_special_tokens=False).ids if unusual else fast.encode_ordinary(text), np.uint32)
 
     return encode
 

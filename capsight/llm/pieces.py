@@ -5,8 +5,8 @@ piece of a suitable vocabulary holds a marker after another character, so every
 is segmented alike wherever it stands, and segmenting each distinct chunk once is enough.
 
 Every task keeps a table of the distinct chunks it has met.  A chunk is segmented when it
-enters the table; from then on its ids are joined back by position wherever it stands.  A
-table that has outgrown its limit is begun anew with the next document, so memory stays bounded however many
+enters the table; from then on its ids are joined back by position wherever it stands.
+A table that has outgrown its limit is begun anew, so memory stays bounded however many
 words a corpus has, and no text crosses the network.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 MARK = "▁"
 CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
-#: About what a task's table may take, and the characters of text after which rows are sent on.
+#: About what a task's table may take, and the characters of text that are encoded together.
 TABLE_BYTES = 96 << 20
 BATCH_CHARS = 1 << 20
 
@@ -62,38 +62,42 @@ class ChunkTable:
         self.lone = [self.pieces.piece_to_id(MARK)]
         self.known: dict[str, tuple[list[int], str]] = {}
 
-    def _learn(self, chunks: list[str]) -> None:
-        self.held += sum(10 * len(chunk) + 300 for chunk in chunks)
-        # The library puts a marker before whatever it encodes, except before nothing.
-        ids = [found or self.lone for found in self.pieces.encode([chunk[1:] for chunk in chunks], num_threads=1)]
-        self.known.update(zip(chunks, zip(ids, self.pieces.decode(ids))))
-
-    def encode(self, text: str) -> tuple[list[int], str]:
-        """Ids of a text and what they decode to."""
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[str]]:
+        """Ids of some texts, and what they decode to."""
         if self.held > self.limit:
             self.known, self.held = {}, 0
-        chunks = chunks_of(text)
-        if new := [chunk for chunk in dict.fromkeys(chunks) if chunk not in self.known]:
-            self._learn(new)
-        found = [self.known[chunk] for chunk in chunks]
-        return list(chain.from_iterable(ids for ids, _ in found)), " ".join([decoded for _, decoded in found])
+        chunks = [chunks_of(text) for text in texts]
+        new = [chunk for chunk in dict.fromkeys(chain.from_iterable(chunks)) if chunk not in self.known]
+        self.held += sum(10 * len(chunk) + 300 for chunk in new)
+        # The library puts a marker before whatever it encodes, except before nothing.
+        ids = [found or self.lone for found in self.pieces.encode([chunk[1:] for chunk in new], num_threads=1)]
+        self.known.update(zip(new, zip(ids, self.pieces.decode(ids, num_threads=1))))
+        found = [[self.known[chunk] for chunk in own] for own in chunks]
+        return [[i for ids, _ in own for i in ids] for own in found], [" ".join([decoded for _, decoded in own]) for own in found]
 
 
 def _encoder(model: bytes, limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ChunkTable(model, limit)
-        rows: list[tuple] = []
+        keys: list[int | None] = []
+        texts: list[str] = []
+
+        def encoded() -> pa.RecordBatch:
+            columns = keys, *table.encode(texts)
+            return pa.record_batch([pa.array(column, field.type) for column, field in zip(columns, _RESULT)], schema=_RESULT)
+
         held = 0
         for batch in batches:
             for key, text in zip(batch[0], batch[1]):
-                text = text.as_py() or ""
-                rows.append((key.as_py(), *table.encode(text)))
-                held += len(text)
+                keys.append(key.as_py())
+                texts.append(text.as_py() or "")
+                held += len(texts[-1])
+                # Many texts at a time, as each call of the library has a cost of its own.
                 if held >= BATCH_CHARS:
-                    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _RESULT)], schema=_RESULT)
-                    rows, held = [], 0
-        if rows:
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _RESULT)], schema=_RESULT)
+                    yield encoded()
+                    keys, texts, held = [], [], 0
+        if keys:
+            yield encoded()
 
     return run
 
