@@ -16,7 +16,7 @@ from capsight.functions.columns import GIB
 from capsight.operators.sizing import broadcast_if_small
 
 # Retention clause: from the first TTL to just before the last SETTINGS.
-TTL_CLAUSE = r"(TTL.+)SETTINGS"
+TTL_CLAUSE = r"(?s)(TTL.+)SETTINGS"
 # First interval of a retention clause and its unit.
 TTL_INTERVAL = r"toInterval(Year|Month|Week|Day|Hour|Minute|Second)\((\d+)\)"
 

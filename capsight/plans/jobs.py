@@ -15,11 +15,13 @@ from pyspark.sql import types as T
 
 from capsight.config import ProfileConfig
 from capsight.operators import catalog as cat
+from capsight.operators import moving
 from capsight.operators import nodes as nd
 from capsight.operators import profiles as pr
 from capsight.operators import querylog as ql
 from capsight.operators import series as S
 from capsight.operators import timerange as tr
+from capsight.operators.concurrency import query_concurrency as running_queries
 from capsight.plans import bundle as bd
 from capsight.session import prepare_session, run_folder
 from capsight.sources.exports import read_export, write_by_table, write_statement_logs, write_table
@@ -106,6 +108,34 @@ def written_volume(spark: SparkSession, root: str) -> DataFrame:
     return ql.written_volume(config(spark), log=_log(spark, root))
 
 
+def query_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    return running_queries(_log(spark, root), config(spark))
+
+
+# --- planning a move -------------------------------------------------------
+
+def replica_gaps(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return moving.replica_gaps(read_table(spark, root, "storage_parts"), read_table(spark, root, "cluster_hosts"), cfg.cluster)
+
+
+def history_to_move(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    registry, parts, clusters = (read_table(spark, root, name) for name in ("time_registry", "storage_parts", "cluster_hosts"))
+    return moving.history_to_move(_log(spark, root), registry, parts, clusters, cfg)
+
+
+def migration_order(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    tables, parts, clusters = (read_table(spark, root, name) for name in ("catalog_tables", "storage_parts", "cluster_hosts"))
+    return moving.migration_order(_log(spark, root), tables, parts, clusters, cfg)
+
+
+def disk_full_forecast(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return moving.disk_full_forecast(read_table(spark, root, "metric_samples"), cfg)
+
+
 # --- time ranges -----------------------------------------------------------
 
 def _estimates(spark: SparkSession, root: str) -> DataFrame:

@@ -10,16 +10,18 @@ def test_ttl_cases(spark):
             ("h1", "business", "c", "MergeTree", "MergeTree ORDER BY d SETTINGS x = 1"),
             ("h1", "business", "d", "MergeTree", "MergeTree TTL d + toIntervalHour(180) SETTINGS x = 1"),
             ("h2", "business", "d", "MergeTree", "MergeTree TTL d + toIntervalHour(180) SETTINGS x = 1"),
+            ("h1", "business", "l", "MergeTree", "MergeTree TTL d +\n toIntervalDay(9)\nSETTINGS x = 1"),
             ("h1", "business", "v", "View", "View"),
             ("h1", "other", "e", "MergeTree", "MergeTree TTL d + toIntervalDay(1) SETTINGS x = 1")]
     tables = spark.createDataFrame(rows, "node_host string, database string, name string, engine string, engine_full string")
     ttl = {r["table"]: r for r in cat.table_ttl(tables, "business").collect()}
-    assert set(ttl) == {"a", "b", "c", "d"}
+    assert set(ttl) == {"a", "b", "c", "d", "l"}
+    assert (ttl["l"]["ttl_expression"], ttl["l"]["ttl_value"]) == ("TTL d +\n toIntervalDay(9)\n", 9)
     assert (ttl["a"]["ttl_expression"], ttl["a"]["ttl_value"], ttl["a"]["ttl_unit"]) == ("TTL d + toIntervalDay(180) ", 180, "Day")
     assert (ttl["b"]["ttl_expression"], ttl["b"]["ttl_value"], ttl["b"]["ttl_unit"]) == ("", 6, "Month")
     assert ttl["c"]["ttl_value"] is None
     exc = sorted(r["table"] for r in cat.ttl_exceptions(cat.table_ttl(tables, "business")).collect())
-    assert exc == ["b", "c"]
+    assert exc == ["b", "c", "l"]
 
 
 def test_table_stats_counts_replicas_once(spark):
