@@ -147,35 +147,29 @@ def primary_device_series(samples: DataFrame, nodes: DataFrame) -> DataFrame:
     return j.filter(F.coalesce(keep, F.lit(False))).select("metric", "labels", "ts", "value")
 
 
-def _usage(samples: DataFrame, measures: tuple, inputs: dict, cfg: ProfileConfig, nodes: DataFrame) -> dict:
-    prof = pr.Profile(measures, inputs, strip_instance_port=True)
-    outer = S.Grid.trailing(cfg.as_of_us, cfg.history_us, cfg.step_us, skip_latest=True)
-    return pr.measure_values(samples, prof, cfg, outer, nodes)
+def _usage(samples: DataFrame, measures: tuple[pr.Measure, ...], inputs: dict[str, Column], cfg: ProfileConfig, nodes: DataFrame,
+           by: tuple[str, ...] = ("instance",)) -> DataFrame:
+    """Per machine, or per machine and device: the mean of each measure's average values and the peak of its largest.
 
-
-def _instance_of(keys_df: DataFrame, by) -> DataFrame:
-    if by is None:
-        return keys_df.withColumn("instance", strip_port(F.map_from_entries("series_key")["instance"]))
-    return keys_df
-
-
-def _summaries(values: dict, names: dict[str, str]) -> DataFrame | None:
-    """Per instance: mean of the avg values and peak of the max values of each measure."""
-    out = None
-    for measure, col in names.items():
-        avg, mx = values[measure]
-        a = avg.groupBy("instance").agg(F.avg("value").alias(f"{col}_avg"))
-        m = mx.groupBy("instance").agg(F.max("value").alias(f"{col}_max"))
-        both = a.join(m, "instance", "full")
-        out = both if out is None else out.join(both, "instance", "full")
-    return out
+    All measures are summed up in one aggregation, into columns named after them.
+    """
+    profile = pr.Profile(measures, inputs, strip_instance_port=True)
+    mean, peak = pr.profile_frames(samples, profile, cfg, S.Grid.trailing(cfg.as_of_us, cfg.history_us, cfg.step_us, skip_latest=True), nodes)
+    values = mean.withColumn("is_mean", F.lit(True)).unionByName(peak.withColumn("is_mean", F.lit(False)))
+    labels = F.map_from_entries("key")
+    keys = [strip_port(labels[name]).alias(name) if name == "instance" else labels[name].alias(name) for name in by]
+    columns = []
+    for measure in measures:
+        own = F.col("measure") == measure.name
+        columns.append(F.avg(F.when(own & F.col("is_mean"), F.col("value"))).alias(f"{measure.name}_avg"))
+        columns.append(F.max(F.when(own & ~F.col("is_mean"), F.col("value"))).alias(f"{measure.name}_max"))
+    return values.groupBy(*keys).agg(*columns)
 
 
 def node_cpu_summary(nodes: DataFrame, samples: DataFrame, cfg: ProfileConfig) -> DataFrame:
     cpu = "node_cpu_seconds_total"
-    vals = _usage(samples, (pr.Measure("cpu", "counter", (cpu,), ("instance",), pr.scaled(cpu, 100.0)),),
-                  {cpu: label("labels", "mode") != "idle"}, cfg, nodes)
-    usage = _summaries(vals, {"cpu": "cpu_usage"})
+    usage = _usage(samples, (pr.Measure("cpu_usage", "counter", (cpu,), ("instance",), pr.scaled(cpu, 100.0)),),
+                   {cpu: label("labels", "mode") != "idle"}, cfg, nodes)
     cap = node_capacity(node_inventory(nodes))
     j = cap.join(usage, cap["internal_ip"] == usage["instance"], "left")
     return j.select("internal_ip", "cpu_allocatable_cores", "cpu_requests_cores", "cpu_limits_cores",
@@ -184,10 +178,7 @@ def node_cpu_summary(nodes: DataFrame, samples: DataFrame, cfg: ProfileConfig) -
 
 def node_memory_summary(nodes: DataFrame, samples: DataFrame, cfg: ProfileConfig) -> DataFrame:
     a, t = "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes"
-    vals = _usage(samples, (pr.Measure("mem", "derived", (a, t), None, pr.used_percent(a, t)),), {}, cfg, nodes)
-    avg, mx = vals["mem"]
-    vals = {"mem": (_instance_of(avg, None), _instance_of(mx, None))}
-    usage = _summaries(vals, {"mem": "memory_usage"})
+    usage = _usage(samples, (pr.Measure("memory_usage", "derived", (a, t), None, pr.used_percent(a, t)),), {}, cfg, nodes)
     cap = node_capacity(node_inventory(nodes))
     j = cap.join(usage, cap["internal_ip"] == usage["instance"], "left")
     return j.select("internal_ip", "memory_allocatable_gib", "memory_requests_gib", "memory_limits_gib",
@@ -197,10 +188,9 @@ def node_memory_summary(nodes: DataFrame, samples: DataFrame, cfg: ProfileConfig
 def node_network_summary(nodes: DataFrame, samples: DataFrame, cfg: ProfileConfig) -> DataFrame:
     rx, tx = "node_network_receive_bytes_total", "node_network_transmit_bytes_total"
     nic = pr.real_interface()
-    vals = _usage(samples, (pr.Measure("rx", "counter", (rx,), ("instance",), pr.scaled(rx, 1e-6)),
-                            pr.Measure("tx", "counter", (tx,), ("instance",), pr.scaled(tx, 1e-6))),
-                  {rx: nic, tx: nic}, cfg, nodes)
-    usage = _summaries(vals, {"rx": "rx_mbps", "tx": "tx_mbps"})
+    usage = _usage(samples, (pr.Measure("rx_mbps", "counter", (rx,), ("instance",), pr.scaled(rx, 1e-6)),
+                             pr.Measure("tx_mbps", "counter", (tx,), ("instance",), pr.scaled(tx, 1e-6))),
+                   {rx: nic, tx: nic}, cfg, nodes)
     j = nodes.select("internal_ip").join(usage, F.col("internal_ip") == usage["instance"], "left")
     return j.select("internal_ip", "rx_mbps_avg", "rx_mbps_max", "tx_mbps_avg", "tx_mbps_max")
 
@@ -210,36 +200,29 @@ STORAGE_MEASURES = ("disk_io_util_percent", "disk_read_await_ms", "disk_write_aw
                     "disk_write_mbps", "disk_read_iops", "disk_write_iops")
 
 
+def primary_filesystems(samples: DataFrame) -> DataFrame:
+    """(instance, device, total_gib, free_gib): each machine's main data device as in :func:`primary_device`, with its latest sizes."""
+    s = samples.filter(F.col("metric").isin(FS_SIZE, FS_FREE) & F.col("value").isNotNull() & ~F.isnan("value"))
+    point, is_size = F.struct(micros("ts").alias("t"), F.col("value")), F.col("metric") == FS_SIZE
+    latest = s.groupBy(strip_port(label("labels", "instance")).alias("instance"), F.col("labels")["device"].alias("device")).agg(
+        F.max(F.when(is_size & pr.fstype_not_in(pr.PSEUDO_FS_MOUNTS), point)).alias("real"),
+        F.max(F.when(is_size, point)).alias("size"), F.max(F.when(~is_size, point)).alias("free"))
+    w = Window.partitionBy("instance").orderBy(F.col("real.value").desc(), F.col("device").asc_nulls_last())
+    main = latest.where("real is not null").withColumn("place", F.row_number().over(w)).where("place = 1")
+    return main.select("instance", "device", (F.col("size.value") / GIB).alias("total_gib"), (F.col("free.value") / GIB).alias("free_gib"))
+
+
 def node_storage_summary(nodes: DataFrame, samples: DataFrame, cfg: ProfileConfig) -> DataFrame:
     """Per machine, for its primary device: latest total and free GiB, free %, and disk I/O figures."""
-    prim = primary_devices(samples, nodes)
-    fs = samples.filter(F.col("metric").isin(FS_SIZE, FS_FREE) & F.col("value").isNotNull() & ~F.isnan("value"))
-    fs = fs.select("metric", strip_port(label("labels", "instance")).alias("instance"),
-                   F.col("labels")["device"].alias("device"), micros("ts").alias("t"), "value")
-    fs = fs.join(prim, (fs["instance"] == prim["instance"]) & (fs["device"] == prim["primary"]), "left_semi")
-    latest = fs.groupBy("instance").agg(
-        F.max(F.when(F.col("metric") == FS_SIZE, F.struct("t", "value"))).alias("size"),
-        F.max(F.when(F.col("metric") == FS_FREE, F.struct("t", "value"))).alias("free"))
-    latest = latest.select("instance", (F.col("size.value") / F.lit(GIB)).alias("total_gib"),
-                           (F.col("free.value") / F.lit(GIB)).alias("free_gib"))
-    node_prof = pr.node_profile(cfg)
-    measures = tuple(m for m in node_prof.measures if m.name in STORAGE_MEASURES)
-    vals = _usage(samples, measures, node_prof.inputs, cfg, nodes)
-    io = None
-    for name in STORAGE_MEASURES:
-        avg, mx = vals[name]
-        a = avg.join(prim, (avg["instance"] == prim["instance"]) & (avg["device"] == prim["resolved"]), "left_semi")
-        m = mx.join(prim, (mx["instance"] == prim["instance"]) & (mx["device"] == prim["resolved"]), "left_semi")
-        col = name.replace("disk_", "")
-        both = a.groupBy("instance").agg(F.avg("value").alias(f"{col}_avg")).join(
-            m.groupBy("instance").agg(F.max("value").alias(f"{col}_max")), "instance", "full")
-        io = both if io is None else io.join(both, "instance", "full")
-    base = nodes.select("internal_ip").join(prim, F.col("internal_ip") == prim["instance"], "left").drop("instance")
-    out = base.join(latest, F.col("internal_ip") == latest["instance"], "left").drop("instance")
-    out = out.join(io, F.col("internal_ip") == io["instance"], "left").drop("instance")
-    free_pct = F.when(F.col("total_gib") > 0, F.lit(100.0) * F.col("free_gib") / F.col("total_gib"))
-    return out.withColumn("free_percent", free_pct).withColumnRenamed("primary", "device") \
-              .withColumnRenamed("resolved", "resolved_device")
+    disks = resolve_devices(primary_filesystems(samples), nodes)
+    profile = pr.node_profile(cfg)
+    usage = _usage(samples, tuple(m for m in profile.measures if m.name in STORAGE_MEASURES), profile.inputs, cfg, nodes, by=("instance", "device"))
+    usage = usage.withColumnsRenamed({"instance": "_instance", "device": "_device"})
+    out = nodes.select("internal_ip").join(disks, F.col("internal_ip") == F.col("instance"), "left")
+    out = out.join(usage, (F.col("instance") == F.col("_instance")) & (F.col("resolved_device") == F.col("_device")), "left")
+    figures = [F.col(f"{name}_{kind}").alias(f"{name.removeprefix('disk_')}_{kind}") for name in STORAGE_MEASURES for kind in ("avg", "max")]
+    free_percent = F.when(F.col("total_gib") > 0, F.lit(100.0) * F.col("free_gib") / F.col("total_gib")).alias("free_percent")
+    return out.select("internal_ip", "device", "resolved_device", "total_gib", "free_gib", *figures, free_percent)
 
 
 # --- chart data ------------------------------------------------------------------

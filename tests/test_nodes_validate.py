@@ -1,8 +1,9 @@
 """Machine operators and export validation against hand-worked cases."""
 
 import os
+import re
 import tempfile
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from capsight.operators import nodes as nd
 from capsight.operators import validate as va
 from capsight.sources.tables import CLUSTER_NODES, METRIC_SAMPLES
 
+CFG = ProfileConfig(history=timedelta(minutes=20))
 DESCRIPTION = ("Name: n1\nAllocated resources:\n  (Total limits may be over 100 percent.)\n"
                "  Resource  Requests  Limits\n  cpu     1500m (18%)  4 (50%)\n"
                "  memory  2048Mi (6%)  8Gi (25%)\nEvents:\n  cpu 9 (9%) 9 (9%)\n")
@@ -115,3 +117,40 @@ def test_charts_show_the_primary_device_in_chart_units(spark):
             ("table_written_rows", {}, t, 9.0), ("table_written_rows", {}, t.replace(day=5), 10.0)]
     got = nd.chart_series(spark.createDataFrame(rows, METRIC_SAMPLES), spark.createDataFrame(size, METRIC_SAMPLES), nodes(spark), ProfileConfig())
     assert sorted((r["family"], r["value"]) for r in got.collect()) == [("machine", 1.0), ("machine", 3.0), ("pod", 8.0), ("server", 7.0), ("writes", 9.0)]
+
+
+def disk_samples():
+    """A machine with a large data disk behind a device mapper and a small system disk; readings every minute for 10 minutes."""
+    end = CFG.as_of - timedelta(minutes=4)
+    rows = []
+    for minute in range(11):
+        at = end - timedelta(minutes=10 - minute)
+        for disk, reads_per_second in (("sda", 50.0), ("sdb", 3.0)):
+            # Reads double in the last minutes.
+            count = 60 * reads_per_second * (minute + max(0, minute - 8))
+            rows.append(("node_disk_reads_completed_total", {"instance": "10.0.0.1:9100", "device": disk}, at, count))
+    for device, fstype, size, free in (("/dev/sda", "ext4", 10.0, 5.0), ("/dev/mapper/data", "xfs", 400.0, 100.0), ("tmpfs", "tmpfs", 900.0, 900.0)):
+        for metric, gib in (("node_filesystem_size_bytes", size), ("node_filesystem_free_bytes", free)):
+            rows.append((metric, {"instance": "10.0.0.1:9100", "device": device, "fstype": fstype}, end - timedelta(minutes=5), 1.0))
+            rows.append((metric, {"instance": "10.0.0.1:9100", "device": device, "fstype": fstype}, end, gib * 2**30))
+    return rows
+
+
+def test_storage_summary_of_the_primary_disk(spark):
+    machines = spark.createDataFrame([("10.0.0.1", [("data", "sdb")]), ("10.0.0.10", [])], "internal_ip string, device_map array<struct<mapper_name string, device string>>")
+    samples = spark.createDataFrame(disk_samples(), "metric string, labels map<string,string>, ts timestamp, value double")
+    summary = nd.node_storage_summary(machines, samples, CFG)
+    got = {r["internal_ip"]: r for r in summary.collect()}
+    main = got["10.0.0.1"]
+    assert (main["device"], main["resolved_device"], main["total_gib"], main["free_gib"], main["free_percent"]) == ("/dev/mapper/data", "sdb", 400, 100, 25)
+    # Four two-minute steps at 3 reads a second and one at 6.
+    assert (main["read_iops_avg"], main["read_iops_max"]) == (pytest.approx(3.6), pytest.approx(6))
+    assert all(v is None for k, v in got["10.0.0.10"].asDict().items() if k != "internal_ip")
+
+
+def test_machine_summaries_shuffle_little(spark):
+    machines = spark.createDataFrame([("10.0.0.1", [("data", "sdb")])], "internal_ip string, device_map array<struct<mapper_name string, device string>>")
+    samples = spark.createDataFrame(disk_samples(), "metric string, labels map<string,string>, ts timestamp, value double")
+    for summary in (nd.node_storage_summary, nd.node_network_summary):
+        plan = summary(machines, samples, CFG)._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"\bExchange ", plan)) <= 15
