@@ -23,7 +23,7 @@ from capsight.operators import series as S
 from capsight.operators import timerange as tr
 from capsight.operators.concurrency import query_concurrency as running_queries
 from capsight.plans import bundle as bd
-from capsight.session import prepare_session, run_folder
+from capsight.session import materialize, prepare_session, run_folder
 from capsight.sources.exports import read_export, write_by_table, write_statement_logs, write_table
 from capsight.sources.promtext import write_prom_text
 from capsight.sources.tables import QUERY_LOG, read_table
@@ -462,13 +462,12 @@ def primary_device_series(spark: SparkSession, root: str) -> DataFrame:
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
     cfg = config(spark)
     samples, nodes = _samples(spark, root), _nodes(spark, root)
-    return nd.chart_series(pr.metric_profiles(samples, cfg, nodes), samples, nodes, cfg)
+    # The charts read the profiles several times over.
+    return nd.chart_series(materialize(pr.metric_profiles(samples, cfg, nodes)), samples, nodes, cfg)
 
 
 def top_series(spark: SparkSession, root: str) -> DataFrame:
-    cfg = config(spark)
-    samples, nodes = _samples(spark, root), _nodes(spark, root)
-    return nd.top_series(nd.chart_series(pr.metric_profiles(samples, cfg, nodes), samples, nodes, cfg))
+    return nd.top_series(materialize(chart_series(spark, root)))
 
 
 # --- text formats, ingest, bundle ------------------------------------------------
