@@ -2,9 +2,10 @@
 
 Every task first merges the equal texts it holds, so a text copied a billion
 times crosses the network once per task.  The merged records are partitioned by
-content.  Each partition fills one hash table with whole texts up to a byte
-limit; texts that no longer fit are written to the shared folder and
-partitioned again by another hash, until none are left.
+content into as many buckets as tables are needed to hold them all.  A task takes
+its buckets one after another and fills one hash table with the whole texts of
+each.  Where the texts of a bucket are larger than expected, those that don't fit
+are written to the shared folder and partitioned again by another hash.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from capsight.llm.storage import stored
 
 TABLE_BYTES = 48 << 20
+#: What a text takes in a table besides its own bytes.
+ENTRY_BYTES = 200
+#: With more tables than this, a task fills several in turn.
+MAX_PARTITIONS = 10_000
 _LOWEST = -(1 << 63)
 _RECORD = "content binary, top long, tops long, copies long"
 _FIELDS = pa.schema([("content", pa.binary()), ("top", pa.int64()), ("tops", pa.int64()), ("copies", pa.int64())])
@@ -53,7 +58,7 @@ def _merged(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                         yield from _records(table)
                         table, held = {}, 0
                     table[text] = [key, 1, 1]
-                    held += len(text) + 200
+                    held += len(text) + ENTRY_BYTES
                 else:
                     _merge(entry, key, 1, 1)
         yield from _records(table)
@@ -62,7 +67,7 @@ def _merged(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def _settled(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Groups of the texts that fit this partition's table, and the records of the others as they came."""
+    """Groups of the texts that fit the table of their bucket, and the records of the others as they came; rows come by bucket."""
     schema = _FIELDS.append(pa.field("settled", pa.bool_()))
 
     def flagged(batch: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
@@ -70,21 +75,25 @@ def _settled(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table: dict[bytes, list[int]] = {}
-        held = 0
+        held, bucket = 0, 0
         for batch in batches:
             spilled = []
             numbers = [batch[name].to_pylist() for name in ("top", "tops", "copies")]
-            for i, text in enumerate(batch["content"]):
+            for i, (text, number) in enumerate(zip(batch["content"], batch["bucket"].to_pylist())):
                 text = text.as_py()
+                if number != bucket:
+                    for records in _records(table):
+                        yield flagged(records, True)
+                    table, held, bucket = {}, 0, number
                 if (entry := table.get(text)) is not None:
                     _merge(entry, *(column[i] for column in numbers))
                 elif held <= limit:
                     table[text] = [column[i] for column in numbers]
-                    held += len(text) + 200
+                    held += len(text) + ENTRY_BYTES
                 else:
                     spilled.append(i)
             if spilled:
-                yield flagged(pa.record_batch(batch.take(pa.array(spilled)).columns, schema=_FIELDS), False)
+                yield flagged(pa.record_batch(batch.take(pa.array(spilled)).columns[:-1], schema=_FIELDS), False)
         for batch in _records(table):
             yield flagged(batch, True)
 
@@ -95,9 +104,13 @@ def text_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", tab
     """One row per distinct text: text_sha256 binary, keep_id, keep_rows (rows with that id), group_size."""
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("content"), F.coalesce(F.col(doc_id).cast("long"), F.lit(_LOWEST)).alias("key"))
     pending = rows.mapInArrow(_merged(table_bytes), _RECORD)
-    groups, level = None, 0
+    groups, level, texts = None, 0, rows
     while True:
-        spread = pending.repartition(F.xxhash64("content", F.lit(level)))
+        size = texts.agg(F.sum(F.octet_length("content") + F.lit(ENTRY_BYTES).cast("long"))).first()[0] or 0
+        tables = 2 * size // table_bytes + 1  # half full on average, as hashing spreads texts unevenly
+        partitions = min(tables, MAX_PARTITIONS)
+        bucket = F.pmod(F.xxhash64(F.lit(level), "content"), F.lit(-(-tables // partitions)))
+        spread = pending.withColumn("bucket", bucket).repartition(partitions, F.xxhash64("content", F.lit(level))).sortWithinPartitions("bucket")
         level_out = spread.mapInArrow(_settled(table_bytes), f"{_RECORD}, settled boolean")
         # A settled text is known by its digest from here on; only unsettled ones keep their content.
         level_out = stored(level_out.select(
@@ -106,7 +119,7 @@ def text_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", tab
         done = level_out.where("text_sha256 is not null").select(
             "text_sha256", F.nullif("top", F.lit(_LOWEST)).alias("keep_id"), F.col("tops").alias("keep_rows"), F.col("copies").alias("group_size"))
         groups = done if groups is None else groups.unionByName(done)
-        pending = level_out.where("text_sha256 is null").select("content", "top", "tops", "copies")
+        texts = pending = level_out.where("text_sha256 is null").select("content", "top", "tops", "copies")
         if pending.isEmpty():
             return groups
         level += 1

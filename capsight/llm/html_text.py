@@ -4,14 +4,17 @@ Markup is stripped to one line per block element.  Lines of menus, adverts,
 forms and the like count as empty.  Text lengths are summed over a sliding
 window of lines; the text surges where a sum rises from zero and dives where it
 falls back, and the stretch with most text is the article.  Rejected lines between
-blocks of one container don't end a stretch.  Marked article elements are taken whole.
+blocks of one container don't end a stretch.  On pages with article elements, lines
+outside them count as empty, and all such elements are one container.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Hashable, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -67,6 +70,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.open: list[_Open] = []
+        self.tags: Counter[str] = Counter()
         self.text: list[str] = []
         self.linked = 0
         self.places = 0
@@ -89,6 +93,7 @@ class _Lines(HTMLParser):
             return
         if tag in ("p", "li", "dd", "dt", "tr", "td", "th", "option") and self.open and self.open[-1].tag == tag:
             self.open.pop()
+            self.tags[tag] -= 1
         above = self.open[-1] if self.open else _Open()
         hidden = any(key == "hidden" or (key == "aria-hidden" and value == "true") for key, value in attrs)
         marked = tag not in ("html", "body") and _marked(attrs)
@@ -99,14 +104,16 @@ class _Lines(HTMLParser):
             self.places += 1
             # Text right in a container is a paragraph among others of the same class.
             place, own = self.places, (above.place, tag, dict(attrs).get("class"))
+        self.tags[tag] += 1
         self.open.append(_Open(tag, aside, above.named or marked, starts or (above.main and not marked), place, own))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._break()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
+        while self.tags[tag]:
+            closed = self.open.pop().tag
+            self.tags[closed] -= 1
+            if closed == tag:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -122,36 +129,49 @@ class _Lines(HTMLParser):
         return self.lines
 
 
+def _candidates(lines: list[_Line]) -> list[bool]:
+    """Whether each line may belong to the article: those of article elements where a page has them, else all kept ones."""
+    inside = [line.kept and line.main for line in lines]
+    clear = [a and not line.named for a, line in zip(inside, lines)]
+    if any(clear):
+        return clear
+    others = [line.kept and not line.main for line in lines]
+    # Articles in a marked wrapper can be readers' comments below a text without an article element.
+    size, other_size = (sum(len(line.text) for line, a in zip(lines, some) if a) for some in (inside, others))
+    return inside if any(inside) and size >= other_size else others
+
+
+def text_blocks(lengths: list[int]) -> list[tuple[int, int]]:
+    """Stretches of lines (start, end): each from a surge to the next dive.
+
+    The text surges where the sum of WINDOW lines from a line on rises from zero,
+    and dives where it falls back to zero.
+    """
+    before = list(accumulate(lengths, initial=0))
+    sums = [0, *(before[min(i + WINDOW, len(lengths))] - before[i] for i in range(len(lengths))), 0]
+    surges = [i for i in range(len(lengths)) if sums[i + 1] and not sums[i]]
+    dives = [i + 1 for i in range(len(lengths)) if sums[i + 1] and not sums[i + 2]]
+    return list(zip(surges, dives))
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in order, one line each; empty if there is none."""
     parser = _Lines()
     parser.feed(html)
     lines = parser.finished()
-    articles = [line for line in lines if line.kept and line.main]
-    if clear := [line.text for line in articles if not line.named]:
-        return "\n".join(clear)
-    others = [line for line in lines if line.kept and not line.main]
-    # Articles in a marked wrapper can be readers' comments below a text without an article element.
-    if articles and sum(len(line.text) for line in articles) >= sum(len(line.text) for line in others):
-        return "\n".join(line.text for line in articles)
-
-    last = {line.place: i for i, line in enumerate(lines) if line.kept and not line.main}
+    chosen = _candidates(lines)
+    places = ["article" if line.main else line.place for line in lines]
+    last = {place: i for i, (place, a) in enumerate(zip(places, chosen)) if a}
     stretch, reach = [], -1
-    for i, line in enumerate(lines):
-        if line.kept and not line.main:
-            reach = max(reach, last[line.place])
+    for i, (line, place, a) in enumerate(zip(lines, places, chosen)):
+        if a:
+            reach = max(reach, last[place])
             stretch.append(line.text)
         elif i > reach:
             stretch.append("")
-    best, best_size, start, size = (0, 0), 0, 0, 0
-    for i in range(len(stretch) + 1):
-        if i < len(stretch) and any(stretch[i : i + WINDOW]):
-            size += len(stretch[i])
-        else:
-            if size > best_size:
-                best, best_size = (start, i), size
-            start, size = i + 1, 0
-    return "\n".join(text for text in stretch[slice(*best)] if text)
+    lengths = [len(text) for text in stretch]
+    start, end = max(text_blocks(lengths), key=lambda block: sum(lengths[slice(*block)]), default=(0, 0))
+    return "\n".join(text for text in stretch[start:end] if text)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from capsight.llm import exact_dedup
 from capsight.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from capsight.llm.mixing import key_range, mix_sources, mixed_rows
 from capsight.llm.packing import pack_documents, windows_of
 from capsight.llm.sharding import shard_by_bytes
+from capsight.llm.storage import stored
 from tests.llm.corpus import documents, odd_texts, sentence
 
 
@@ -85,6 +87,16 @@ def test_exact_copies(spark, table_bytes):
         assert bytes(r["text_sha256"]) == hashlib.sha256((texts[r["doc_id"]] or "").encode()).digest()
 
 
+@pytest.mark.parametrize("n", [200, 1600])
+def test_more_texts_need_no_more_rounds(spark, monkeypatch, n):
+    written = []
+    monkeypatch.setattr(exact_dedup, "MAX_PARTITIONS", 7)
+    monkeypatch.setattr(exact_dedup, "stored", lambda df, name: written.append(name) or stored(df, name))
+    docs = documents(spark, [f"text {i % (n - 50)} " + "x" * 50 for i in range(n)])
+    assert mark_exact_copies(docs, table_bytes=10_000).where("kept").count() == n - 50
+    assert len(written) <= 2
+
+
 def test_exact_copies_with_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (2, None)], "doc_id long, text string")
     assert sorted(drop_exact_copies(docs).collect(), key=str) == sorted([(1, "a"), (None, "b"), (2, None)], key=str)

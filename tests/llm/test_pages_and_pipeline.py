@@ -1,9 +1,11 @@
 """Main text of small pages, and the stages from documents to sequences."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
-from capsight.llm.html_text import extract_text, main_text
+from capsight.llm.html_text import WINDOW, extract_text, main_text, text_blocks
 from tests.llm.corpus import documents, odd_texts, sentence
 
 FRAME = "<html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><li><a href='/'>Home</a></ul></nav>{}<footer>&copy; x</footer></body></html>"
@@ -25,6 +27,29 @@ def test_main_text(body, text):
     assert main_text(FRAME.format(body)) == text
 
 
+def test_blocks_are_those_of_a_plain_scan():
+    pick = random.Random(3)
+    for n in [0, 1, 2, *range(3, 60)]:
+        lengths = [pick.choice([0, 0, 0, 0, 7]) for _ in range(n)]
+        inside = [any(lengths[i : i + WINDOW]) for i in range(n)]
+        expected = [i for i in range(n) if inside[i]]
+        blocks = text_blocks(lengths)
+        assert [i for start, end in blocks for i in range(start, end)] == expected
+        assert all(end < start for (_, end), (start, _) in zip(blocks, blocks[1:]))
+
+
+def test_line_blocks_find_the_text_without_article_elements():
+    rows = "".join(f"<p>sentence {i} of the story.</p>" for i in range(5))
+    ads = "".join(f"<div class='ad'>offer {i}</div>" for i in range(5))
+    page = FRAME.format(f"<article><h1>Story</h1>{rows}{ads}{rows}</article><div class='sidebar'><p>more</p></div>")
+    assert main_text(page).count("\n") == 10
+    assert main_text(page.replace("article", "div")) == main_text(page)
+
+
+def test_unmatched_end_tags():
+    assert main_text("<div>" * 3000 + "<p>text" + "</b></i>" * 50_000 + " goes on") == "text goes on"
+
+
 def test_odd_pages(spark):
     whole = "<article>" + "".join(f"<p>paragraph {i}</p>" for i in range(20_000)) + "</article>"
     pages = spark.createDataFrame([(1, None, "clash"), (2, "", "clash"), (3, "<p>open <b>tags", None), (4, whole, None), (4, whole, None)], "page_id long, html string, text string")
