@@ -358,7 +358,7 @@ def written_volume(cfg: ProfileConfig, log: DataFrame | None = None, part_log: D
         raise ValueError("no source for the write volume")
     p = parts.filter((F.col("active") == 1) & (F.col("database") == cfg.database))
     if first_replica_hosts is not None:
-        p = p.join(F.broadcast(first_replica_hosts), p["node_host"] == first_replica_hosts["host_name"], "left_semi")
+        p = p.join(first_replica_hosts, p["node_host"] == first_replica_hosts["host_name"], "left_semi")
     start, end = bucket_bounds("modification_time", day)
     return (p.withColumn("start_time", start).withColumn("end_time", end)
             .groupBy("start_time", "end_time")

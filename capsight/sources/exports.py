@@ -112,11 +112,12 @@ def write_statement_logs(audit: DataFrame, path: str) -> str:
     """Write audited statements as text, one per line, split by table and outcome.
 
     Lands in ``path/file_key=<db.table>/outcome=<matched|unmatched>/``,
-    ordered by table within each file.
+    ordered by table within each file.  A table with many statements gets
+    several files, each written by a task of its own.
     """
     keyed = (audit.withColumn("file_key", file_key(F.col("table_db"), F.col("table_tbl")))
              .withColumn("outcome", F.when(F.col("matched") == 1, "matched").otherwise("unmatched")))
-    (keyed.repartition("file_key", "outcome").sortWithinPartitions("table_db", "table_tbl")
+    (keyed.hint("rebalance", "file_key", "outcome").sortWithinPartitions("file_key", "outcome", "table_db", "table_tbl")
      .select("file_key", "outcome", F.col("query_text").alias("value"))
      .write.mode("overwrite").partitionBy("file_key", "outcome").text(path))
     return path

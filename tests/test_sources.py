@@ -70,6 +70,24 @@ def test_per_table_files(spark):
     assert len(glob.glob(os.path.join(path, "file_key=db.a_b", "*.csv"))) == 1
 
 
+def test_statements_of_a_large_table_are_written_by_several_tasks(spark, tmp_path):
+    # Half of the statements name one table.
+    n = 40_000
+    audit = spark.range(n, numPartitions=8).selectExpr(
+        "'db' table_db", f"if(id < {n // 2}, 'hot', concat('t', id % 7)) table_tbl", "if(id % 10 > 0, 1, 0) matched", "concat('SELECT ', sha2(string(id), 256)) query_text")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200kb")
+    try:
+        path = exports.write_statement_logs(audit, str(tmp_path / "out"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob.glob(os.path.join(path, "file_key=db.hot", "outcome=matched", "*.txt"))) > 1
+    back = spark.read.text(path)
+    assert back.count() == n and back.distinct().count() == n
+    assert back.where("file_key = 'db.hot' and outcome = 'unmatched'").count() == n // 20
+
+
 def test_replica_union(spark):
     a = spark.createDataFrame([("x", 1)], "name string, v int")
     b = spark.createDataFrame([(2, "x"), (2, "x")], "v int, name string")
