@@ -12,7 +12,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,10 +187,16 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _written_rows(spark: SparkSession, path: str, kind: str) -> int:
-    if kind == "prom":
-        return spark.read.text(path).count()
-    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
+def _write(df: DataFrame, path: str, d: Dataset) -> int:
+    """Write a dataset; returns its number of rows, counted by the tasks that write them."""
+    counted = Observation()
+    df = df.orderBy(*_order(d.order_by)) if d.order_by else df
+    df = df.observe(counted, F.count(F.lit(1)).alias("rows"))
+    if d.kind == "prom":
+        write_prom_text(df, path)
+    else:
+        write_table(df, path, "csv")
+    return counted.get["rows"]
 
 
 def profile_bundle(spark: SparkSession, root: str, out: str, cfg: ProfileConfig,
@@ -210,12 +216,7 @@ def profile_bundle(spark: SparkSession, root: str, out: str, cfg: ProfileConfig,
             entries.append((d.section, d.name, path, "skipped", 0))
             continue
         try:
-            df = d.build(x)
-            if d.kind == "prom":
-                write_prom_text(df.orderBy("metric", "ts") if d.order_by else df, path)
-            else:
-                write_table(df, path, "csv", order_by=_order(d.order_by) or None)
-            entries.append((d.section, d.name, path, "written", _written_rows(spark, path, d.kind)))
+            entries.append((d.section, d.name, path, "written", _write(d.build(x), path, d)))
         except Exception:
             if d.critical:
                 raise
