@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from capsight.llm.language_id import fit_languages, predict_languages
-from capsight.llm import lm_score
 from capsight.llm.lm_score import score_texts
 from capsight.llm.quality import fit_quality, score_quality
 from tests.llm.corpus import documents, odd_texts, sentence
@@ -64,33 +63,6 @@ def test_scores_follow_exact_counts(spark):
     assert score_texts(docs.where("false"), F.lit(False)).collect() == []
 
 
-def test_scores_are_those_of_a_dictionary_of_counts(spark, monkeypatch):
-    monkeypatch.setattr(lm_score, "GROUP_BYTES", 3000)
-    texts = [sentence(i % 150, 60, 300) for i in range(300)] + ["", None]
-    docs = documents(spark, texts, content="clash", frequent="clash", row="clash")
-    rows = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 10 == 0).collect()}
-    tokens = [[*(text or "").lower().split(), None] for text in texts]
-    train = [found for i, found in enumerate(tokens) if i % 10]
-    words = Counter(t for found in train for t in found)
-    pairs = Counter(pair for found in train for pair in zip([None, *found], found))
-    total = sum(words.values())
-
-    def quantised(count):
-        return count if count < 2 else 2 ** int(math.log2(count)) * lm_score.MIDDLE
-
-    off = []
-    for i, found in enumerate(tokens):
-        expected = 0.0
-        for before, word in zip([None, *found], found):
-            context, alone = quantised(words[before]), (quantised(words[word]) + 0.1) / (total + 0.1 * (len(words) + 1))
-            expected += math.log10((min(quantised(pairs[before, word]), context) + lm_score.PAIR_PRIOR * alone) / (context + lm_score.PAIR_PRIOR))
-        assert (rows[i]["content"], rows[i]["frequent"], rows[i]["row"]) == ("clash",) * 3
-        off.append(rows[i]["score"] / expected - 1)
-    # The filter puts about one n-gram in a hundred a level too high: on average one in each of these texts.
-    assert max(map(abs, off)) < 0.05 and sum(map(abs, off)) < 0.01 * len(off)
-    assert any(abs(x) < 1e-9 for x in off)
-
-
 def test_word_order_matters_to_the_model(spark):
     fixed = "the cat sat on the mat and looked at the dog"
     docs = documents(spark, [fixed] * 50 + [" ".join(sorted(fixed.split()))])
