@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from capsight.config import ALL_TABLES, SYSTEM_DATABASES, ProfileConfig
 from capsight.functions.columns import micros, series_key
-from capsight.operators.catalog import first_replica_rows, table_stats
+from capsight.operators.catalog import cluster_hosts, first_replica_rows, on_hosts, table_stats
 from capsight.operators.profiles import PSEUDO_FS_MOUNTS, fstype_not_in
 from capsight.operators.querylog import scope_log
 from capsight.operators.sizing import broadcast_if_small
@@ -95,6 +95,28 @@ def migration_order(log: DataFrame, tables: DataFrame, parts: DataFrame, cluster
                          F.rank().over(Window.orderBy("size_bytes")).alias("size_rank"), F.rank().over(Window.orderBy("reads")).alias("read_rank"))
 
 
+def tables_used_together(log: DataFrame, tables: DataFrame, clusters: DataFrame, cfg: ProfileConfig) -> DataFrame:
+    """How many queries use two MergeTree tables at once, and which share of each table's queries that is.
+
+    A query uses a table however it names it, as in :func:`migration_order`.
+    """
+    stored = on_hosts(tables, cluster_hosts(clusters, cfg.cluster)).where((F.col("database") == cfg.database) & F.col("engine").endswith("MergeTree"))
+    names = read_names(tables, cfg.database).join(stored.select(F.col("name").alias("table_name")), "table_name", "left_semi")
+
+    # A large log has few different lists of tables, so they are summed before names are looked up.
+    lists = scope_log(log, cfg).groupBy(F.array_sort(F.array_distinct("tables")).alias("entries")).agg(F.count("*").alias("queries"), F.max("event_time").alias("last"))
+    named = lists.withColumn("entry", F.explode("entries")).join(broadcast_if_small(names), "entry")
+    used = named.groupBy("entries").agg(F.sort_array(F.collect_set("table_name")).alias("used"), F.first("queries").alias("queries"), F.first("last").alias("last"))
+    used = used.groupBy("used").agg(F.sum("queries").alias("queries"), F.max("last").alias("last"))
+
+    alone = used.select(F.explode("used").alias("table"), "queries").groupBy("table").agg(F.sum("queries").alias("uses"))
+    pairs = used.withColumn("table_a", F.explode("used")).withColumn("table_b", F.explode(F.filter("used", lambda t: t > F.col("table_a"))))
+    pairs = pairs.groupBy("table_a", "table_b").agg(F.sum("queries").alias("queries"), F.max("last").alias("last_used"))
+    for side in ("a", "b"):
+        pairs = pairs.join(alone.select(F.col("table").alias(f"table_{side}"), F.col("uses").alias(f"uses_{side}")), f"table_{side}")
+    return pairs.select("table_a", "table_b", "queries", (F.col("queries") / F.col("uses_a")).alias("share_a"), (F.col("queries") / F.col("uses_b")).alias("share_b"), "last_used")
+
+
 def disk_full_forecast(samples: DataFrame, cfg: ProfileConfig) -> DataFrame:
     """When each filesystem runs full if free space goes on changing as in the lookback.
 

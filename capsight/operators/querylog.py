@@ -139,6 +139,24 @@ def query_fingerprints(log: DataFrame, cfg: ProfileConfig) -> DataFrame:
     return s.select("query_id", "node_host", "query", fingerprint("query").alias("normalized_query"))
 
 
+def query_shape_changes(log: DataFrame, cfg: ProfileConfig) -> DataFrame:
+    """Count and 95th-percentile duration of each query shape on the last day, against the days before it.
+
+    Equal durations of a shape are counted first, so a frequent shape meets in one task only
+    with its distinct durations.
+    """
+    recent = micros("event_time") >= F.lit(cfg.as_of_us - _DAY_US)
+    durations = scope_log(log, cfg, ("Select",), FINISHED).groupBy(fingerprint("query").alias("normalized_query"), "query_duration_ms").agg(
+        F.count_if(~recent).alias("before"), F.count_if(recent).alias("now"))
+
+    def p95(queries: str) -> Column:
+        return F.percentile(F.when(F.col(queries) > 0, F.col("query_duration_ms")), F.lit(0.95), F.col(queries))
+
+    shapes = durations.groupBy("normalized_query").agg(
+        F.sum("before").alias("baseline_queries"), F.sum("now").alias("current_queries"), p95("before").alias("baseline_p95_ms"), p95("now").alias("current_p95_ms"))
+    return shapes.withColumn("p95_ratio", F.col("current_p95_ms") / F.nullif("baseline_p95_ms", F.lit(0.0)))
+
+
 def positional_pairs(log: DataFrame, database: str) -> DataFrame:
     """Pair ``databases[i]`` with ``tables[i]`` up to the shorter list.
 

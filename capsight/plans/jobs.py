@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from capsight.config import ProfileConfig
 from capsight.operators import catalog as cat
-from capsight.operators import moving
+from capsight.operators import landing, moving, servers
 from capsight.operators import nodes as nd
 from capsight.operators import profiles as pr
 from capsight.operators import querylog as ql
@@ -92,6 +92,10 @@ def failures_by_user_group(spark: SparkSession, root: str) -> DataFrame:
     return ql.failures_by_user_group(_log(spark, root), config(spark))
 
 
+def query_shape_changes(spark: SparkSession, root: str) -> DataFrame:
+    return ql.query_shape_changes(_log(spark, root), config(spark))
+
+
 def slow_queries(spark: SparkSession, root: str) -> DataFrame:
     return ql.slow_queries(_log(spark, root), config(spark))
 
@@ -136,6 +140,37 @@ def disk_full_forecast(spark: SparkSession, root: str) -> DataFrame:
     return moving.disk_full_forecast(read_table(spark, root, "metric_samples"), cfg)
 
 
+def tables_used_together(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return moving.tables_used_together(_log(spark, root), read_table(spark, root, "catalog_tables"), read_table(spark, root, "cluster_hosts"), cfg)
+
+
+def server_inventory(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    listings = (read_table(spark, root, name) for name in ("cluster_hosts", "build_options", "disk_space", "storage_parts", "active_merges", "table_mutations"))
+    return servers.server_inventory(*listings, cfg.cluster)
+
+
+def host_differences(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    listings = (read_table(spark, root, name) for name in ("cluster_hosts", "catalog_tables", "catalog_columns", "server_settings", "build_options"))
+    return servers.host_differences(*listings, cfg.cluster)
+
+
+def target_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the lake tables; also creates the tables, empty, in a folder of this run."""
+    cfg = config(spark)
+    listings = (read_table(spark, root, name) for name in ("catalog_columns", "catalog_tables", "cluster_hosts"))
+    columns = materialize(landing.target_columns(*listings, cfg.cluster, cfg.database))
+    landing.create_tables(columns, run_folder(spark, "target-tables"), cfg.database)
+    return columns
+
+
+def creation_order(spark: SparkSession, root: str) -> DataFrame:
+    cfg = config(spark)
+    return landing.creation_order(read_table(spark, root, "catalog_tables"), read_table(spark, root, "cluster_hosts"), cfg.cluster)
+
+
 # --- time ranges -----------------------------------------------------------
 
 def _estimates(spark: SparkSession, root: str) -> DataFrame:
