@@ -74,6 +74,16 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = end
 
 
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """First bytes of all numbers, then their second ones and so on: sorted or small numbers compress far better so."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked_numbers(packed: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order with the sum of their counts."""
     order = np.argsort(keys, kind="stable")
@@ -95,7 +105,8 @@ def _counter(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         for p in range(1 << bits):
             w, g = slice(word_edges[p], word_edges[p + 1]), slice(gram_edges[p], gram_edges[p + 1])
             once = gram_counts[g] == 1
-            rows.append((p, words[w].tobytes(), word_counts[w].astype("<u4").tobytes(), short[g][once].tobytes(), short[g][~once].tobytes(), gram_counts[g][~once].astype("<u4").tobytes()))
+            found = words[w], word_counts[w].astype("<u4"), short[g][once], short[g][~once], gram_counts[g][~once].astype("<u4")
+            rows.append((p, *map(packed_numbers, found)))
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)], names=["part", "words", "word_counts", "once", "more", "more_counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +161,7 @@ def _add_up(part: pa.Table) -> pa.Table:
     """All word counts of one range of hashes, and the filter segment of its n-grams."""
 
     def joined(column: str, kind: str) -> np.ndarray:
-        return np.frombuffer(b"".join(part[column].to_pylist()), kind)
+        return np.concatenate([unpacked_numbers(packed, kind) for packed in part[column].to_pylist()])
 
     words, counts = _summed(joined("words", "<u8"), joined("word_counts", "<u4").astype(np.int64))
     once = joined("once", "<u4")
@@ -213,7 +224,7 @@ def _asker(bits: int, groups: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]]
         grams = np.unique(np.concatenate(ngrams(items)))
         parts, starts = np.unique(grams >> np.uint64(64 - bits), return_index=True)
         short = (grams >> np.uint64(32 - bits)).astype("<u4")  # the range tells the bits above
-        packed = [part.tobytes() for part in np.split(short, starts[1:])]
+        packed = [packed_numbers(part) for part in np.split(short, starts[1:])]
         return pa.record_batch([pa.array([chunk] * len(parts), pa.int64()), pa.array(parts.astype(np.int32)), pa.nulls(len(parts), row), pa.array(packed, pa.binary()), pa.array(groups[parts.astype(np.int64)])], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +247,7 @@ def _asker(bits: int, groups: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]]
 def _answerer(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            asked = ((shared.value.get(part), np.frombuffer(grams.as_py(), "<u4")) for part, grams in zip(batch["part"].to_pylist(), batch["content"]))
+            asked = ((shared.value.get(part), unpacked_numbers(grams.as_py(), "<u4")) for part, grams in zip(batch["part"].to_pylist(), batch["content"]))
             levels = [bytes(len(grams)) if segment is None else known_levels(segment, grams).tobytes() for segment, grams in asked]
             yield pa.record_batch([batch["chunk"], batch["part"], pa.array(levels, pa.binary())], names=["chunk", "part", "levels"])
 
@@ -276,7 +287,7 @@ def look_up(rows: DataFrame, parts: DataFrame, bits: int) -> tuple[DataFrame, Da
     groups = (np.cumsum(sizes) // GROUP_BYTES).astype(np.int32)
     schema = f"chunk long, part int, row {rows.schema['row'].dataType.simpleString()}, content binary, group int"
     path, answers = run_folder(spark, "asked-ngrams"), run_folder(spark, "ngram-levels")
-    rows.mapInArrow(_asker(bits, groups), schema).write.partitionBy("group").parquet(path)
+    rows.mapInArrow(_asker(bits, groups), schema).write.partitionBy("group").parquet(path, compression="zstd")
     asked = spark.read.schema(schema).parquet(path)
     for group in np.unique(groups).tolist():
         first, last = np.flatnonzero(groups == group)[[0, -1]].tolist()
