@@ -16,6 +16,7 @@ from capsight.operators.profiles import PSEUDO_FS_MOUNTS, fstype_not_in
 from capsight.operators.querylog import scope_log
 from capsight.operators.sizing import broadcast_if_small
 from capsight.operators.timerange import range_day_estimates, range_distribution
+from capsight.session import materialize
 
 DAY_US = 86_400_000_000
 
@@ -107,7 +108,7 @@ def tables_used_together(log: DataFrame, tables: DataFrame, clusters: DataFrame,
     lists = scope_log(log, cfg).groupBy(F.array_sort(F.array_distinct("tables")).alias("entries")).agg(F.count("*").alias("queries"), F.max("event_time").alias("last"))
     named = lists.withColumn("entry", F.explode("entries")).join(broadcast_if_small(names), "entry")
     used = named.groupBy("entries").agg(F.sort_array(F.collect_set("table_name")).alias("used"), F.first("queries").alias("queries"), F.first("last").alias("last"))
-    used = used.groupBy("used").agg(F.sum("queries").alias("queries"), F.max("last").alias("last"))
+    used = materialize(used.groupBy("used").agg(F.sum("queries").alias("queries"), F.max("last").alias("last")))
 
     alone = used.select(F.explode("used").alias("table"), "queries").groupBy("table").agg(F.sum("queries").alias("uses"))
     pairs = used.withColumn("table_a", F.explode("used")).withColumn("table_b", F.explode(F.filter("used", lambda t: t > F.col("table_a"))))
