@@ -2,10 +2,14 @@
 
 import json
 import os
+from datetime import timedelta
 
 from capsight.config import ProfileConfig
 from capsight.plans import bundle, jobs
 from capsight.session import run_folder
+from capsight.sources.exports import read_export, write_table
+from capsight.sources.promtext import write_prom_text
+from capsight.sources.tables import CLUSTER_NODES, METRIC_SAMPLES
 
 
 def test_bundle_matches_single_jobs(spark, data_dir):
@@ -19,3 +23,22 @@ def test_bundle_matches_single_jobs(spark, data_dir):
     with open(os.path.join(out, bundle.MANIFEST)) as f:
         assert {e["dataset"] for e in json.load(f)} == set(manifest)
     assert os.path.isdir(os.path.join(out, bundle.VALIDATION_DIR, "export_file_status.tsv"))
+
+
+def test_report_counts_the_rows_it_writes(spark, tmp_path):
+    cfg, out = ProfileConfig(), str(tmp_path)
+    tables = {"tables/table_stats": (bundle.STATS_SCHEMA, [(cfg.database, "t", "MergeTree", 5, 10, 20), ("other", "u", "Log", 0, 0, 0)]),
+              "tables/table_ttl": (bundle.TTL_SCHEMA, [(cfg.database, "t", None, None, None)]),
+              "traffic/range_distribution": (bundle.RANGE_SCHEMA, [])}
+    for name, (schema, rows) in tables.items():
+        write_table(spark.createDataFrame(rows, schema), f"{out}/{name}.csv")
+    at = cfg.as_of - timedelta(hours=1)
+    usage = [(f"node_cpu_usage_percent_{kind}", {"instance": "10.0.0.1"}, at, value) for kind, value in (("avg", 20.0), ("max", 90.0))]
+    write_prom_text(spark.createDataFrame(usage, METRIC_SAMPLES), f"{out}/resources/node_usage.prom")
+    nodes = spark.createDataFrame([("n1", "10.0.0.1", "", "", "8", "16Gi", "8", "16Gi", "", "", [])], CLUSTER_NODES)
+    report = bundle.workload_report(spark, out, spark.createDataFrame([], METRIC_SAMPLES), nodes, cfg)
+    rows = {r["report"]: r["rows"] for r in report.collect()}
+    assert rows == {"nodes": 1, "node_storage": 1, "table_census": 1, "ttl_exceptions": 1, "largest_tables": 1,
+                    "other_database_tables": 1, "widest_ranges": 0, "chart_series": 2, "top_series": 2}
+    (node,) = read_export(spark, f"{out}/report/nodes.csv", bundle.T.StructType().add("cpu_usage_avg", "double").add("cpu_usage_max", "double")).collect()
+    assert tuple(node) == (20.0, 90.0)
