@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capsight.functions.columns import without_name
 
+# How a series begins in a response.  Labels are text, so nothing else in a response reads like this.
+SERIES_START = '{"metric":{'
+
 MATRIX_RESPONSE = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("data", T.StructType([
@@ -26,8 +29,9 @@ def flatten_matrix(docs: DataFrame) -> DataFrame:
     Seconds arrive as JSON numbers (text such as ``1.7040672005E9``) and are
     rounded to whole milliseconds; the last point of every series is kept.
     """
-    series = docs.select(F.explode("data.result").alias("r"))
-    points = series.select(F.col("r.metric").alias("m"), F.explode("r.values").alias("p"))
+    # Labels and values part here, so that a point's row holds its labels and not the whole series.
+    series = docs.select(F.inline_outer("data.result"))
+    points = series.select(F.col("metric").alias("m"), F.explode("values").alias("p"))
     secs = F.get(F.col("p"), 0).try_cast("double")
     ms = F.round(secs * F.lit(1000.0)).cast("bigint")
     value = F.get(F.col("p"), 1)
@@ -36,7 +40,22 @@ def flatten_matrix(docs: DataFrame) -> DataFrame:
                          F.timestamp_millis(ms).alias("ts"), v.alias("value"))
 
 
+def split_documents(text: Column) -> Column:
+    """The response document that one piece of a file stands for.
+
+    A file is cut before each series, so a piece holds the rest of one series, or
+    what precedes the first.  A file laid out differently stays one piece.
+    """
+    whole = F.ltrim(text).startswith("{")
+    opened = F.when(whole, text).otherwise(F.concat(F.lit('{"data":{"result":[' + SERIES_START), text))
+    # The comma before the next series goes, and whatever the cut left open is closed.
+    return F.concat(F.regexp_replace(opened, r",\s*$", ""), F.lit("]}}"))
+
+
 def read_matrix_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read saved response files, one JSON document per file."""
-    docs = spark.read.schema(MATRIX_RESPONSE).option("multiLine", True).json(path)
-    return flatten_matrix(docs)
+    """Read saved response files, one JSON document per file.
+
+    A large document is read by several tasks, each holding one series at a time.
+    """
+    pieces = spark.read.option("lineSep", SERIES_START).text(path)
+    return flatten_matrix(pieces.select(F.from_json(split_documents(F.col("value")), MATRIX_RESPONSE)["data"].alias("data")))

@@ -1,6 +1,7 @@
 """Sources and sinks: exact round trips and hand-worked parses."""
 
 import glob
+import json
 import os
 import tempfile
 from datetime import datetime, timezone
@@ -48,6 +49,24 @@ def test_matrix_json(spark):
     assert got[0]["labels"] == {"instance": "10.0.0.1:9100"} and got[1]["value"] == 2.0
 
 
+def test_several_tasks_read_one_response(spark, tmp_path):
+    # Label values that look like parts of a response, made up for the test.
+    series = [{"metric": {"__name__": "m", "metric": '{"metric":{', "i": f"{{{i}]}}"}, "values": [[1704067200 + k, str(i)] for k in range(50)]}
+              for i in range(40)]
+    layouts = {"compact": (",", ":"), "spaced": None}
+    for name, separators in layouts.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps({"status": "success", "data": {"result": series}}, separators=separators))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        for name in layouts:
+            got = matrix.read_matrix_json(spark, str(tmp_path / f"{name}.json")).withColumn("task", F.spark_partition_id()).collect()
+            want = sorted((s["metric"]["i"], s["metric"]["metric"], float(t), float(v)) for s in series for t, v in s["values"])
+            assert sorted((r["labels"]["i"], r["labels"]["metric"], r["ts"].replace(tzinfo=timezone.utc).timestamp(), r["value"]) for r in got) == want
+            assert len({r["task"] for r in got}) > 1 or name == "spaced"
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_export_round_trip(spark):
     # Text with commas, quotes, tabs, new lines and non-ASCII, made up for the test.
     rows = [("a", 'x,"y"\nz\t', datetime(2025, 3, 9, 1, 2, 3, 456789, tzinfo=timezone.utc), 5, None),
