@@ -105,6 +105,15 @@ def test_files_in_a_folder_with_a_space(spark, tmp_path):
     assert [tuple(r) for r in va.metric_coverage(spark, root).collect()] == [("m.prom", "m", "HAS_DATA", 1)]
 
 
+def test_parts_of_one_exposition_file_count_together(spark, tmp_path):
+    root = str(tmp_path)
+    _write(root, "m.prom/part-00000.txt", "# TYPE m gauge\n# TYPE n gauge\n")
+    _write(root, "m.prom/part-00001.txt", "m 1 1\n")
+    _write(root, "m.prom/part-00002.txt", "m 2 2\n")
+    got = sorted(tuple(r) for r in va.metric_coverage(spark, root, whole_datasets=True).collect())
+    assert got == [("m.prom", "m", "HAS_DATA", 2), ("m.prom", "n", "NO_DATA", 0)]
+
+
 def test_charts_show_the_primary_device_in_chart_units(spark):
     t = datetime(2025, 3, 9, tzinfo=timezone.utc)
     size = [("node_filesystem_size_bytes", {"instance": "10.0.0.1:9100", "device": d, "fstype": "ext4"}, t, v)
