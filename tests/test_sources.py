@@ -67,6 +67,14 @@ def test_several_tasks_read_one_response(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_large_exports_go_to_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 4)
+    df = spark.range(10).coalesce(1)
+    path = exports.write_table(df, str(tmp_path / "ids.csv"))
+    assert len(glob.glob(f"{path}/*.csv")) == 3
+    assert sorted(r["id"] for r in exports.read_export(spark, path, df.schema).collect()) == list(range(10))
+
+
 def test_csv_export_round_trip(spark):
     # Text with commas, quotes, tabs, new lines and non-ASCII, made up for the test.
     rows = [("a", 'x,"y"\nz\t', datetime(2025, 3, 9, 1, 2, 3, 456789, tzinfo=timezone.utc), 5, None),
