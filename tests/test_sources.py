@@ -36,6 +36,14 @@ def test_prom_text_rejects_bad_lines(spark):
     assert [(r["labels"], r["value"]) for r in got] == [({"a": "2", "b": "x"}, 2.0), ({}, 3.0)]
 
 
+def test_prom_text_labels_of_many_forms(spark):
+    # Odd label blocks, made up for the test.
+    lines = [(r'm{a = "x=\"1\",\\n", b= y z ,a="",c="}{"} 1 1',), ("m{" + ",".join(f'k{i % 700}="{i}"' for i in range(1000)) + "} 1 1",)]
+    odd, long = (r["labels"] for r in promtext.parse_lines(spark.createDataFrame(lines, "value string").coalesce(1)).collect())
+    assert odd == {"a": "", "b": "y z", "c": "}{"}
+    assert long == {f"k{i % 700}": str(i) for i in range(1000)}
+
+
 def test_matrix_json(spark):
     d = tempfile.mkdtemp(prefix="matrix-")
     with open(os.path.join(d, "a.json"), "w") as f:
