@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from capsight.operators import series as S
+from capsight.operators import sizing
 from capsight.sources.tables import METRIC_SAMPLES
 
 E = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -102,3 +103,12 @@ def test_ratio_needs_both_series(spark):
     rows = [("n", {"a": "1"}, 120, 6.0), ("d", {"a": "1"}, 120, 0.5), ("n", {"a": "2"}, 120, 7.0), ("d", {"a": "3"}, 120, 8.0)]
     got = S.series_ratio(samples(spark, rows), grid([120, 240]), 60 * SEC, "n", "d", floor=1.0).collect()
     assert [(r["labels"], r["ratio"]) for r in got] == [({"a": "1"}, 6.0)]
+
+
+def test_large_tables_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    samples = spark.createDataFrame([("n_total", {"i": str(i)}, datetime(2025, 3, 9, 0, m, tzinfo=timezone.utc), float(m))
+                                     for i in range(50) for m in range(4)], METRIC_SAMPLES)
+    assert sizing.tasks_for(samples) == 20
+    pairs = S.counter_pairs(S.prepare(samples), 300_000_000, tasks=sizing.tasks_for(samples))
+    assert pairs.rdd.getNumPartitions() == 20 and {r["delta"] for r in pairs.collect()} == {1.0} and pairs.count() == 150
