@@ -87,6 +87,15 @@ def test_file_status_and_coverage(spark):
     assert s["problems"] == ["a/empty.csv", "a/header.csv"] and s["truncated"] is True
 
 
+def test_a_task_holds_no_lines_of_the_files_it_checks(spark, tmp_path):
+    root = str(tmp_path)
+    _write(root, "m.prom", "m 1 1000\nm 2 2000\n")
+    status, coverage = (df._jdf.queryExecution().executedPlan().toString()
+                        for df in (va.file_status(spark, root), va.metric_coverage(spark, root)))
+    assert "HashAggregate" in status and "SortAggregate" not in status
+    assert "BroadcastHashJoin" in coverage and "SortMergeJoin" not in coverage
+
+
 def test_inventory_ignores_lines_after_an_empty_block(spark):
     text = "Allocated resources:\nEvents:\n  cpu 9 (9%) 9 (9%)\n"
     row = ("n1", "10.0.0.1", "", "", "", "", "", "", "", text, [])
