@@ -1,5 +1,6 @@
 """Profile evaluation on hand-made samples, and checks on physical plans."""
 
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -59,6 +60,12 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_mean_and_maximum_of_gauges_come_from_one_pass(spark):
+    rows = [("ClickHouseMetrics_Merge", {"instance": "10.1.0.1:9363"}, 250, 2.0)]
+    plan = _plan(pr.server_gauges(_samples(spark, rows), ProfileConfig(as_of=AS_OF)))
+    assert len(re.findall(r"Scan ExistingRDD\[metric#\d+,labels", plan)) == 1
+
+
 def test_plans_stay_in_the_jvm_and_push_down(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")

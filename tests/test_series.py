@@ -50,6 +50,12 @@ def test_counter_pairs_cross_chunk_boundary(spark):
     assert got == [(60, 30.0, 60.0), (120, 60.0, 60.0), (180, 20.0, 60.0), (240, 30.0, 60.0)]
 
 
+def test_counter_pairs_read_the_samples_once(spark):
+    df = samples(spark, [("c_total", {}, t, v) for t, v in COUNTER])
+    plan = S.counter_pairs(S.prepare(df), 300 * SEC)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 1
+
+
 def test_staleness_breaks_pairs(spark):
     df = samples(spark, [("c_total", {}, 0, 1.0), ("c_total", {}, 400, 5.0), ("c_total", {}, 460, 8.0)])
     pairs = S.counter_pairs(S.prepare(df), 300 * SEC).collect()
